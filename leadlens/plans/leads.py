@@ -14,7 +14,8 @@ from leadlens.operators.ranking import consecutive_pairs
 from leadlens.operators.upsert import LEAD_EXPORT_COLUMNS, LEAD_KEY_PREFIXES, with_keys
 from leadlens.plans import inputs
 from leadlens.plans.sql_base import (AS_OF, EMAIL_NORM_SQL, ENRICHED_CTES, LEADS_SQL, OUTCOME_SQL,
-                                     PHONE10_SQL, BOOKINGS_SQL, floor_days_sql, sql_key)
+                                     PHONE10_SQL, BOOKINGS_SQL, bucket_sql, clean_booking_type_sql,
+                                     floor_days_sql, sql_key)
 from leadlens.sources.tables import load
 
 
@@ -45,25 +46,8 @@ def canonicalize_booking_type(spark: SparkSession, data_dir: str) -> DataFrame:
         "box_key", "booking_type", "clean_booking_type")
 
 
-_BT_TEXT = r"trim(replace(regexp_replace(lower(booking_type), '(^|[^0-9])[0-9]{4}\s*$', '\1'), '_', ' '))"
-_INITCAP = ("array_to_string(list_transform(string_split(c, ' '), "
-            "lambda w: upper(substr(w, 1, 1)) || lower(substr(w, 2))), ' ')")
-CANONICALIZE_BOOKING_TYPE_SQL = f"""WITH leads AS ({LEADS_SQL}),
-t AS (SELECT box_key, booking_type, {_BT_TEXT} AS c FROM leads)
-SELECT box_key, booking_type,
-  CASE WHEN booking_type IS NULL THEN 'Unknown'
-       WHEN contains(c, 'wedding') THEN 'Wedding'
-       WHEN contains(c, 'corporate') THEN 'Corporate Event'
-       WHEN contains(c, 'birthday') OR contains(c, 'bday') THEN 'Birthday'
-       WHEN contains(c, 'graduation') OR contains(c, 'grad') THEN 'Graduation'
-       WHEN contains(c, 'holiday') OR contains(c, 'christmas') OR contains(c, 'halloween') THEN 'Holiday Party'
-       WHEN contains(c, 'anniversary') THEN 'Anniversary'
-       WHEN contains(c, 'fundraiser') OR contains(c, 'charity') THEN 'Fundraiser'
-       WHEN contains(c, 'rehearsal') THEN 'Rehearsal Dinner'
-       WHEN contains(c, 'engagement') THEN 'Engagement'
-       WHEN contains(c, 'private') THEN 'Private Party'
-       ELSE {_INITCAP} END AS clean_booking_type
-FROM t"""
+CANONICALIZE_BOOKING_TYPE_SQL = f"""WITH leads AS ({LEADS_SQL})
+SELECT box_key, booking_type, {clean_booking_type_sql()} AS clean_booking_type FROM leads"""
 
 
 def categorize_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,25 +198,12 @@ def bucketize_leads(spark: SparkSession, data_dir: str) -> DataFrame:
                      "days_since_bin", "days_since_order", "price_bin", "price_order")
 
 
-def _bucket_sql(x: str, edges, name: str) -> str:
-    parts_o, parts_l = [], []
-    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]), start=1):
-        if hi is None:
-            cond, lab = f"{x} > {lo}", f"{lo}+"
-        else:
-            cond, lab = f"{x} > {lo} AND {x} <= {hi}", f"{lo}-{hi}"
-        parts_o.append(f"WHEN {cond} THEN {i}")
-        parts_l.append(f"WHEN {cond} THEN '{lab}'")
-    return (f"CASE {' '.join(parts_l)} END AS {name}_bin, "
-            f"CAST(CASE {' '.join(parts_o)} END AS INTEGER) AS {name}_order")
-
-
 BUCKETIZE_LEADS_SQL = f"""WITH {ENRICHED_CTES},
 r AS (SELECT *, CASE WHEN number_of_guests <> 0 THEN actual_deal_value / number_of_guests END AS ppg FROM enriched)
-SELECT box_key, {_bucket_sql('number_of_guests', [0, 50, 100, 200, None], 'guests')},
-  {_bucket_sql('days_until_event', [0, 7, 30, 90, None], 'days_until')},
-  {_bucket_sql('days_since_inquiry', [0, 7, 14, 30, None], 'days_since')},
-  {_bucket_sql('ppg', [0, 50, 100, 150, None], 'price')}
+SELECT box_key, {bucket_sql('number_of_guests', [0, 50, 100, 200, None], 'guests')},
+  {bucket_sql('days_until_event', [0, 7, 30, 90, None], 'days_until')},
+  {bucket_sql('days_since_inquiry', [0, 7, 14, 30, None], 'days_since')},
+  {bucket_sql('ppg', [0, 50, 100, 150, None], 'price')}
 FROM r"""
 
 

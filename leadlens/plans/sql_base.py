@@ -98,3 +98,45 @@ enriched AS (
     {floor_days_sql('l.inquiry_date', AS_OF)} AS days_since_inquiry
   FROM lab l LEFT JOIN bookings b ON l.box_key = b.box_key
 )"""
+
+
+def clean_booking_type_sql(col: str = "booking_type") -> str:
+    c = rf"trim(replace(regexp_replace(lower({col}), '(^|[^0-9])[0-9]{{4}}\s*$', '\1'), '_', ' '))"
+    initcap = (f"array_to_string(list_transform(string_split({c}, ' '), "
+               "lambda w: upper(substr(w, 1, 1)) || lower(substr(w, 2))), ' ')")
+    rules = [("Wedding", ["wedding"]), ("Corporate Event", ["corporate"]), ("Birthday", ["birthday", "bday"]),
+             ("Graduation", ["graduation", "grad"]), ("Holiday Party", ["holiday", "christmas", "halloween"]),
+             ("Anniversary", ["anniversary"]), ("Fundraiser", ["fundraiser", "charity"]),
+             ("Rehearsal Dinner", ["rehearsal"]), ("Engagement", ["engagement"]), ("Private Party", ["private"])]
+    whens = " ".join("WHEN " + " OR ".join(f"contains({c}, '{w}')" for w in ws) + f" THEN '{label}'"
+                     for label, ws in rules)
+    return f"CASE WHEN {col} IS NULL THEN 'Unknown' {whens} ELSE {initcap} END"
+
+
+def bucket_sql(x: str, edges, name: str) -> str:
+    """Right-closed bucket label and order; ``None`` as the last edge means infinity."""
+    parts_o, parts_l = [], []
+    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]), start=1):
+        if hi is None:
+            cond, lab = f"{x} > {lo}", f"{lo}+"
+        else:
+            cond, lab = f"{x} > {lo} AND {x} <= {hi}", f"{lo}-{hi}"
+        parts_o.append(f"WHEN {cond} THEN {i}")
+        parts_l.append(f"WHEN {cond} THEN '{lab}'")
+    return (f"CASE {' '.join(parts_l)} END AS {name}_bin, "
+            f"CAST(CASE {' '.join(parts_o)} END AS INTEGER) AS {name}_order")
+
+
+# Decided leads with every derived field the conversion reports group by.
+DECIDED_CTES = f"""{ENRICHED_CTES},
+prep AS (
+  SELECT e.*, {clean_booking_type_sql('e.booking_type')} AS clean_booking_type,
+    monthname(event_date) AS event_month, dayname(inquiry_date) AS inquiry_weekday,
+    CAST(hour(inquiry_date) AS INTEGER) AS inquiry_hour,
+    {bucket_sql('number_of_guests', [0, 50, 100, 200, None], 'guests')},
+    {bucket_sql('days_until_event', [0, 7, 30, 90, None], 'days_until')},
+    {bucket_sql('days_since_inquiry', [0, 7, 14, 30, None], 'days_since')},
+    CASE WHEN number_of_guests <> 0 THEN actual_deal_value / number_of_guests END AS price_per_guest
+  FROM enriched e
+),
+dec AS (SELECT * FROM prep WHERE outcome IS NOT NULL)"""
