@@ -47,3 +47,25 @@ def consecutive_pairs(df: DataFrame, key: str, order_cols, value: str) -> DataFr
     right = idx.select(F.col(key).alias("_k2"), (F.col("_i") - 1).alias("_i"), F.col(value).alias("to_value"))
     return (left.join(right, "_i").where(F.col("_k") == F.col("_k2"))
             .select(F.col("_k").alias(key), "from_value", "to_value"))
+
+
+def global_running_sum(df: DataFrame, order_cols, sum_cols, prefix: str = "cum_") -> DataFrame:
+    """Running totals of ``sum_cols`` in the total order ``order_cols``, inclusive of each row.
+
+    Rows are range-partitioned by the order; each partition cumulates locally
+    and adds the totals of all partitions before it (one small row per
+    partition, broadcast), so no task holds more than its own range.
+    """
+    ranged = (df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id()))
+    local_w = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged
+    for c in sum_cols:
+        local = local.withColumn(f"_loc_{c}", F.sum(c).over(local_w))
+    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
+                                      for c in sum_cols])
+    out = local.join(F.broadcast(offsets), "_pid")
+    for c in sum_cols:
+        out = out.withColumn(f"{prefix}{c}", F.col(f"_off_{c}") + F.col(f"_loc_{c}"))
+    return out.drop("_pid", *[f"_loc_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
