@@ -49,13 +49,24 @@ def consecutive_pairs(df: DataFrame, key: str, order_cols, value: str) -> DataFr
             .select(F.col("_k").alias(key), "from_value", "to_value"))
 
 
-def global_running_sum(df: DataFrame, order_cols, sum_cols, prefix: str = "cum_") -> DataFrame:
+def global_running_sum(df: DataFrame, order_cols, sum_cols, prefix: str = "cum_",
+                       reset_by: str | None = None) -> DataFrame:
     """Running totals of ``sum_cols`` in the total order ``order_cols``, inclusive of each row.
 
     Rows are range-partitioned by the order; each partition cumulates locally
     and adds the totals of all partitions before it (one small row per
-    partition, broadcast), so no task holds more than its own range.
+    partition, broadcast), so no task holds more than its own range.  With
+    ``reset_by`` (which must be the first ordering column) the totals restart
+    at each value of that column.
     """
+    if reset_by is not None:
+        cum = global_running_sum(df, order_cols, sum_cols, prefix)
+        base = cum.groupBy(reset_by).agg(*[F.min(F.col(f"{prefix}{c}") - F.col(c)).alias(f"_base_{c}")
+                                           for c in sum_cols])
+        out = cum.join(base, reset_by)
+        for c in sum_cols:
+            out = out.withColumn(f"{prefix}{c}", F.col(f"{prefix}{c}") - F.col(f"_base_{c}"))
+        return out.drop(*[f"_base_{c}" for c in sum_cols])
     ranged = (df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged
