@@ -34,6 +34,11 @@ def prepared_decided(spark: SparkSession, data_dir: str, **filters) -> DataFrame
     return df.where("outcome IS NOT NULL")
 
 
+def booking_type_confidence(spark: SparkSession, data_dir: str, min_count: int = 1) -> DataFrame:
+    """Which booking types convert best, and how sure we are: rate with a 95% Wilson interval."""
+    return C.conversion_interval(prepared_decided(spark, data_dir), "clean_booking_type", min_count)
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decided leads, won, lost, rate, mean won deal value and mean age of won leads."""
     return C.kpi_summary(prepared_decided(spark, data_dir))
