@@ -1,33 +1,88 @@
-"""Distributed numbering and ordered pairing without a single-task window.
+"""Distributed numbering and running sums without a single-task window.
 
 A window with no PARTITION BY (or one partitioned by a hot key) sorts all its
-rows in one task.  These helpers number rows in a global order instead: the
-rows are range-partitioned by the ordering (so even one huge key is split over
-many tasks), each partition is numbered locally, and per-partition offsets,
-one small row per partition, are added back.
+rows in one task.  These helpers cut the total order into ranges instead:
+boundaries are taken from a seeded sample of the sort keys and fixed as
+literals, each row's range is found with a binary-search expression, rows are
+numbered (or cumulated) within their range, and the sizes (or totals) of all
+earlier ranges, one small row per range, are added.  Every step is a
+deterministic function of the data, so any re-evaluation gives the same
+numbers, and because boundaries include the tie-breaking columns, a key
+holding a large share of the rows is spread over many ranges.
+
+Sort keys are ascending expressions; use ``descending`` and ``nulls_last``
+to build keys for other orders.  A total order (ties broken) gives exact,
+stable results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLES_PER_RANGE = 20
 
-def global_index(df: DataFrame, order_cols, name: str = "idx") -> DataFrame:
-    """Add ``name`` = 0-based position of each row in the total order ``order_cols``.
 
-    ``order_cols`` must order the rows totally (ties broken) for a stable result.
-    """
-    sorted_ = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
-    sizes = sorted_.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_m0"))
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)))
-    return (sorted_.join(F.broadcast(offsets.select("_pid", "_off", "_m0")), "_pid")
-            .withColumn(name, F.col("_off") + F.col("_mid") - F.col("_m0"))
-            .drop("_pid", "_mid", "_off", "_m0"))
+def descending(c: Column | str) -> Column:
+    """Ascending key for a descending numeric order."""
+    c = F.col(c) if isinstance(c, str) else c
+    return -c
+
+
+def nulls_last(c: Column | str) -> list[Column]:
+    """Ascending keys that put NULLs after every value."""
+    c = F.col(c) if isinstance(c, str) else c
+    return [c.isNull(), c]
+
+
+def _keys(order_cols) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in order_cols]
+
+
+def _ranges(df: DataFrame, keys: list[Column], ranges: int | None = None) -> tuple[DataFrame, int]:
+    """Add ``_r``, the index of each row's key range (0-based, in key order)."""
+    spark = df.sparkSession
+    keyed = df.withColumn("_key", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]))
+    n = keyed.count()
+    target = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = max(1, min(target, n // SAMPLES_PER_RANGE))
+    if target == 1:
+        return keyed.withColumn("_r", F.lit(0)), 1
+    fraction = min(1.0, target * SAMPLES_PER_RANGE / n)
+    # The sample is sorted by Spark itself, so boundary order is exactly Spark's key order.
+    sample = [r["_key"] for r in keyed.select("_key").sample(False, fraction, seed=42).orderBy("_key").collect()]
+    if len(sample) < 2:
+        return keyed.withColumn("_r", F.lit(0)), 1
+    cuts = [sample[(i * len(sample)) // target] for i in range(1, target)]
+    bounds = []
+    for c in cuts:
+        if not bounds or c != bounds[-1]:
+            bounds.append(c)
+    key_type = keyed.schema["_key"].dataType
+    lits = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
+            for b in bounds]
+
+    def search(lo: int, hi: int) -> Column:
+        # Range index for keys between bounds[lo-1] and bounds[hi]: count of bounds <= key.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.col("_key") >= lits[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return keyed.withColumn("_r", search(0, len(bounds))), len(bounds) + 1
+
+
+def global_index(df: DataFrame, order_cols, name: str = "idx", ranges: int | None = None) -> DataFrame:
+    """Add ``name`` = 0-based position of each row in the ascending order of ``order_cols``."""
+    keys = _keys(order_cols)
+    ranged, _ = _ranges(df, keys, ranges)
+    local = ranged.withColumn("_j", F.row_number().over(Window.partitionBy("_r").orderBy(*keys)) - 1)
+    sizes = ranged.groupBy("_r").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_r", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_r")
+            .withColumn(name, (F.col("_off") + F.col("_j")).cast("bigint"))
+            .drop("_r", "_j", "_off", "_key"))
 
 
 def dense_index(values: DataFrame, order_cols, name: str = "idx") -> DataFrame:
@@ -35,6 +90,37 @@ def dense_index(values: DataFrame, order_cols, name: str = "idx") -> DataFrame:
     return global_index(values, order_cols, name)
 
 
+def global_running_sum(df: DataFrame, order_cols, sum_cols, prefix: str = "cum_",
+                       reset_by: str | None = None, ranges: int | None = None) -> DataFrame:
+    """Running totals of ``sum_cols`` in ascending ``order_cols`` order, inclusive of each row.
+
+    With ``reset_by`` (which must be the first ordering column) the totals
+    restart at each value of that column.
+    """
+    keys = _keys(order_cols)
+    ranged, _ = _ranges(df, keys, ranges)
+    w = Window.partitionBy("_r").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged
+    for c in sum_cols:
+        local = local.withColumn(f"_loc_{c}", F.sum(c).over(w))
+    totals = ranged.groupBy("_r").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_r", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
+                                    for c in sum_cols])
+    out = local.join(F.broadcast(offsets), "_r")
+    for c in sum_cols:
+        out = out.withColumn(f"{prefix}{c}", F.col(f"_off_{c}") + F.col(f"_loc_{c}"))
+    out = out.drop("_r", "_key", *[f"_loc_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
+    if reset_by is not None:
+        base = out.groupBy(reset_by).agg(*[F.min(F.col(f"{prefix}{c}") - F.col(c)).alias(f"_base_{c}")
+                                           for c in sum_cols])
+        out = out.join(base, reset_by)
+        for c in sum_cols:
+            out = out.withColumn(f"{prefix}{c}", F.col(f"{prefix}{c}") - F.col(f"_base_{c}"))
+        out = out.drop(*[f"_base_{c}" for c in sum_cols])
+    return out
+
+
 def consecutive_pairs(df: DataFrame, key: str, order_cols, value: str) -> DataFrame:
     """For each key, pairs (previous value, value) of consecutive rows in order.
 
@@ -42,41 +128,8 @@ def consecutive_pairs(df: DataFrame, key: str, order_cols, value: str) -> DataFr
     same key through an equi-join on the number, which has unique keys on both
     sides, so a key holding a large share of all rows is spread evenly.
     """
-    idx = global_index(df.select(key, *order_cols, value), [key, *order_cols], "_i")
+    idx = global_index(df.select(key, *_keys(order_cols), value), [F.col(key), *_keys(order_cols)], "_i")
     left = idx.select(F.col(key).alias("_k"), F.col("_i"), F.col(value).alias("from_value"))
     right = idx.select(F.col(key).alias("_k2"), (F.col("_i") - 1).alias("_i"), F.col(value).alias("to_value"))
     return (left.join(right, "_i").where(F.col("_k") == F.col("_k2"))
             .select(F.col("_k").alias(key), "from_value", "to_value"))
-
-
-def global_running_sum(df: DataFrame, order_cols, sum_cols, prefix: str = "cum_",
-                       reset_by: str | None = None) -> DataFrame:
-    """Running totals of ``sum_cols`` in the total order ``order_cols``, inclusive of each row.
-
-    Rows are range-partitioned by the order; each partition cumulates locally
-    and adds the totals of all partitions before it (one small row per
-    partition, broadcast), so no task holds more than its own range.  With
-    ``reset_by`` (which must be the first ordering column) the totals restart
-    at each value of that column.
-    """
-    if reset_by is not None:
-        cum = global_running_sum(df, order_cols, sum_cols, prefix)
-        base = cum.groupBy(reset_by).agg(*[F.min(F.col(f"{prefix}{c}") - F.col(c)).alias(f"_base_{c}")
-                                           for c in sum_cols])
-        out = cum.join(base, reset_by)
-        for c in sum_cols:
-            out = out.withColumn(f"{prefix}{c}", F.col(f"{prefix}{c}") - F.col(f"_base_{c}"))
-        return out.drop(*[f"_base_{c}" for c in sum_cols])
-    ranged = (df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id()))
-    local_w = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged
-    for c in sum_cols:
-        local = local.withColumn(f"_loc_{c}", F.sum(c).over(local_w))
-    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
-                                      for c in sum_cols])
-    out = local.join(F.broadcast(offsets), "_pid")
-    for c in sum_cols:
-        out = out.withColumn(f"{prefix}{c}", F.col(f"_off_{c}") + F.col(f"_loc_{c}"))
-    return out.drop("_pid", *[f"_loc_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])

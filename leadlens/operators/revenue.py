@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.calendar import month_name
 from leadlens.operators.conversion import rank_by
+from leadlens.operators.ranking import descending
 
 MONEY = "decimal(18,2)"
 
@@ -26,7 +27,7 @@ def deal_value_by(bookings: DataFrame, column: str = "booking_type", won_only: b
     agg = (b.groupBy(F.col(column).alias("value"))
            .agg(F.avg("actual_deal_value").alias("mean_value"), money_sum("actual_deal_value").alias("total_value"),
                 F.count("*").alias("deals")))
-    return rank_by(agg, [F.col("mean_value").desc(), F.col("value").asc()]).select(
+    return rank_by(agg, [descending("mean_value"), F.col("value")]).select(
         "value", "mean_value", "total_value", "deals", "rank")
 
 

@@ -23,12 +23,12 @@ def export_csv(df: DataFrame, path: str, score: str | None = None, key: str = "b
     name order hold the rows in score order.  ``line_no`` numbers the written
     rows from 1 in that order.  Returns the written rows read back.
     """
-    from leadlens.operators.ranking import global_index
+    from leadlens.operators.ranking import descending, global_index
 
     if score is not None:
-        order = [F.col(score).desc_nulls_last(), F.col(key).asc()]
+        order = [F.col(score).isNull(), descending(score), F.col(key)]
     else:
-        order = [F.col(key).asc()]
+        order = [F.col(key)]
     numbered = global_index(df, order, "line_no").withColumn("line_no", F.col("line_no") + 1)
     ordered = numbered.orderBy("line_no")
     ordered.write.mode("errorifexists").option("header", True).csv(path)
