@@ -20,6 +20,20 @@ PRICE_EDGES = [0, 50, 100, 150, INF]
 TIME_TO_EVENT_EDGES = [0, 1, 3, 7, 14, 30, 60, 90, INF]
 
 
+# Further presets, right-closed; the first edge list of each measure above is the default.
+PRESETS = {
+    "guests": [GUESTS_EDGES, [0, 50, 100, 200, 500, INF], [0, 50, 100, 200, 500, 1000, 99999],
+               [0, 50, 100, 150, 200, 300, INF]],
+    "days_until": [DAYS_UNTIL_EDGES, [-1, 0, 7, 30, 90, 180, 365, 10000], [0, 7, 30, INF]],
+    "days_since": [DAYS_SINCE_EDGES, [0, 1, 3, 7, 30, INF], [-1, 1, 7, 30, 90, 180, 365, 10000]],
+    "price": [PRICE_EDGES, [0, 50, 100, 200, INF]],
+    "staff_ratio": [[0, 0.01, 0.02, 0.05, INF]],
+    "staff": [[-1, 0, 1, 2, 3, 5, 999], [0, 1, 2, 3, 5, INF]],
+    "deal_value": [[0, 1000, 2500, 5000, 10000, 25000, INF]],
+    "time_to_event": [TIME_TO_EVENT_EDGES],
+}
+
+
 def _fmt(x: float) -> str:
     return str(int(x)) if float(x).is_integer() else repr(float(x))
 
@@ -31,18 +45,20 @@ def bucket_labels(edges) -> list[str]:
     return labels
 
 
-def bucket_order(c: Column | str, edges) -> Column:
-    """1-based index of the bucket holding the value; NULL at or below the lowest edge."""
+def bucket_order(c: Column | str, edges, include_lowest: bool = False) -> Column:
+    """1-based index of the bucket holding the value; NULL at or below the lowest edge,
+    unless ``include_lowest`` puts the lowest edge itself into the first bucket."""
     c = col_(c)
     expr = None
     for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]), start=1):
-        cond = (c > lo) if hi == INF else ((c > lo) & (c <= hi))
+        low = (c >= lo) if (include_lowest and i == 1) else (c > lo)
+        cond = low if hi == INF else (low & (c <= hi))
         expr = F.when(cond, i) if expr is None else expr.when(cond, i)
     return expr.cast("int")
 
 
-def bucket_label(c: Column | str, edges) -> Column:
-    order = bucket_order(c, edges)
+def bucket_label(c: Column | str, edges, include_lowest: bool = False) -> Column:
+    order = bucket_order(c, edges, include_lowest)
     labels = F.array(*[F.lit(x) for x in bucket_labels(edges)])
     return F.when(order.isNotNull(), F.element_at(labels, order))
 

@@ -56,6 +56,13 @@ def clean_booking_type(c: Column | str) -> Column:
     return F.when(c.isNull(), "Unknown").otherwise(first_match(t, BOOKING_TYPE_RULES, F.initcap(t)))
 
 
+def title_without_year(c: Column | str) -> Column:
+    """The plain variant: trailing year removed and each word capitalized, no class rules."""
+    c = col_(c)
+    t = F.trim(F.regexp_replace(c, r"(^|[^0-9])[0-9]{4}\s*$", "$1"))
+    return F.when(c.isNotNull(), F.initcap(t))
+
+
 def event_category(c: Column | str) -> Column:
     c = col_(c)
     t = F.lower(F.trim(c))

@@ -73,3 +73,13 @@ def floor_days(start: Column | str, end: Column | str) -> Column:
     """Whole days from start to end, floored toward minus infinity."""
     micros = F.timestamp_diff("MICROSECOND", col_(start), col_(end))
     return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
+
+
+# Text read as true or false (trimmed, any case); anything else is NULL.
+TRUE_WORDS = ("true", "t", "yes", "y", "1")
+FALSE_WORDS = ("false", "f", "no", "n", "0")
+
+
+def parse_boolean(c: Column | str) -> Column:
+    t = F.lower(F.trim(col_(c).cast("string")))
+    return F.when(t.isin(*TRUE_WORDS), True).when(t.isin(*FALSE_WORDS), False)

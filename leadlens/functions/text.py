@@ -22,6 +22,16 @@ def outcome(status: Column | str) -> Column:
     return F.when(s.isin(*WON_STATUSES), 1).when(s.isin(*LOST_STATUSES), 0).cast("int")
 
 
+# Lead triggers read as a won or lost signal when a lead has no decided status.
+WON_TRIGGERS = ("hot", "warm", "super lead")
+LOST_TRIGGERS = ("cool", "cold")
+
+
+def trigger_outcome(trigger: Column | str) -> Column:
+    t = F.lower(F.trim(col_(trigger)))
+    return F.when(t.isin(*WON_TRIGGERS), 1).when(t.isin(*LOST_TRIGGERS), 0).cast("int")
+
+
 def phone10(c: Column | str) -> Column:
     """Digits of a phone number: the last 10 when there are 10 or more, else all; NULL when none."""
     c = col_(c)

@@ -17,7 +17,7 @@ from leadlens.functions import buckets as B
 from leadlens.functions.calendar import month_name, season, weekday_name
 from leadlens.functions.categories import clean_booking_type, event_category, is_corporate, referral_tier
 from leadlens.functions.parse import clock_minutes, floor_days
-from leadlens.functions.text import area_code, email_norm, outcome, phone10
+from leadlens.functions.text import area_code, email_norm, outcome, phone10, trigger_outcome
 
 DEFAULT_AS_OF = _dt.datetime(2025, 7, 31)
 
@@ -35,8 +35,11 @@ def as_of_lit(as_of: _dt.datetime | None) -> Column:
     return ntz_lit(as_of or DEFAULT_AS_OF)
 
 
-def label_outcomes(leads: DataFrame, status: str = "status") -> DataFrame:
+def label_outcomes(leads: DataFrame, status: str = "status", trigger_fallback: bool = False) -> DataFrame:
+    """outcome 1/0/NULL from the status; optionally fall back to the lead trigger when undecided."""
     o = outcome(F.col(status))
+    if trigger_fallback:
+        o = F.coalesce(o, trigger_outcome(F.col("lead_trigger")))
     return (leads.withColumn("outcome", o)
             .withColumn("won", o == 1)
             .withColumn("lost", o == 0))

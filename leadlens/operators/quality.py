@@ -133,6 +133,16 @@ def iqr_outliers(leads: DataFrame, column: str = "number_of_guests") -> DataFram
             .select("box_key", x.alias("value"), F.lit(low).alias("low"), F.lit(high).alias("high")))
 
 
+def trim_to_fence(df: DataFrame, column: str, lo_clamp: float = 30.0, hi_clamp: float = 180.0) -> DataFrame:
+    """Keep rows up to the upper IQR fence of a duration, the fence clamped to [lo_clamp, hi_clamp]."""
+    x = F.col(column).cast("double")
+    q = df.agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()["q"]
+    if q is None:
+        return df
+    fence = min(max(q[1] + 1.5 * (q[1] - q[0]), lo_clamp), hi_clamp)
+    return df.where(x <= fence)
+
+
 def anomaly_rules(leads: DataFrame, table_columns) -> dict[str, Column]:
     d = F.col("days_until_event")
     g = F.col("number_of_guests")

@@ -171,6 +171,37 @@ def category_half_lives(decided: DataFrame, category: str = "clean_booking_type"
     return per.where(F.col("category").isNotNull()).unionByName(default)
 
 
+def closed_lead_half_lives(decided: DataFrame, category: str = "clean_booking_type",
+                           age: str = "days_since_inquiry", lo: float = 7.0, hi: float = 90.0) -> DataFrame:
+    """Variant: mean age of closed (won or lost) leads per category, clipped; default is the mean of those."""
+    per = (decided.where(F.col(age).isNotNull() & F.col(category).isNotNull())
+           .groupBy(F.col(category).alias("category"))
+           .agg(F.avg(F.col(age).cast("double")).alias("_m"), F.count("*").alias("won_leads"))
+           .select("category", F.least(F.greatest(F.col("_m"), F.lit(lo)), F.lit(hi)).alias("half_life"),
+                   "won_leads"))
+    default = per.agg(F.avg("half_life").alias("half_life"), F.sum("won_leads").alias("won_leads")).select(
+        F.lit("__default__").alias("category"), "half_life", "won_leads")
+    return per.unionByName(default)
+
+
+# Tier thresholds in use: (hot, warm, cool); None means the scale has no Cool tier.
+TIER_PRESETS = {
+    "probability": (0.7, 0.5, 0.3),
+    "points": (12, 8, 4),
+    "percent": (70, 40, None),
+}
+
+
+def tiers_from_threshold(t: float) -> tuple[float, float, float]:
+    """Tiers tied to a tuned threshold t: t, 0.66t and 0.33t."""
+    return (t, 0.66 * t, 0.33 * t)
+
+
+def tiers_from_points(total_points: int, t: float) -> tuple[int, int, int]:
+    """Tiers tied to a scorecard's total points and a threshold share t: t, t/2 and t/4 of the points."""
+    return (int(total_points * t), int(total_points * t / 2), int(total_points * t / 4))
+
+
 def decay(base: Column, age: Column, half_life: Column, floor: float = 0.05) -> Column:
     h = F.when(half_life <= 0, 30.0).otherwise(half_life)
     d = base * F.pow(F.lit(2.0), -F.greatest(age.cast("double"), F.lit(0.0)) / h)

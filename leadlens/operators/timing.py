@@ -40,6 +40,21 @@ def time_to_conversion_by_type(won: DataFrame, min_count: int = 3) -> DataFrame:
             .agg(*duration_stats(won)).where(F.col("count") >= min_count))
 
 
+def time_to_conversion_by_outcome(leads: DataFrame) -> DataFrame:
+    """Mean, median, sample deviation and count of days to event for won and for lost leads."""
+    d = leads.where(F.col("outcome").isNotNull() & F.col("days_until_event").isNotNull())
+    return d.groupBy("outcome").agg(*duration_stats(d))
+
+
+def top_types_with_other(won: DataFrame, n: int = 5) -> DataFrame:
+    """Duration summary of the n most frequent booking types, the rest recomputed as one 'Other' row."""
+    counts = won.groupBy("clean_booking_type").agg(F.count("*").alias("_n"))
+    top = counts.orderBy(F.col("_n").desc(), F.col("clean_booking_type")).limit(n).select("clean_booking_type")
+    flagged = won.join(top.withColumn("_top", F.lit(True)), "clean_booking_type", "left")
+    label = F.when(F.col("_top"), F.col("clean_booking_type")).otherwise(F.lit("Other"))
+    return flagged.groupBy(label.alias("clean_booking_type")).agg(*duration_stats(flagged))
+
+
 def summary_with_total(won: DataFrame, min_count: int = 3) -> DataFrame:
     """Per-type rows plus an 'All' row computed from every won lead, not from the groups."""
     overall = won.agg(*duration_stats(won)).select(F.lit("All").alias("clean_booking_type"), "*")

@@ -388,6 +388,17 @@ SELECT clean_booking_type, avg(days_until_event) AS mean_days, quantile_cont(day
 FROM won GROUP BY 1 HAVING count(*) >= 3"""
 
 
+def time_to_conversion_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from inquiry to event for won against lost leads."""
+    df = prepare.add_durations(inputs.labelled(spark, data_dir))
+    return timing.time_to_conversion_by_outcome(df)
+
+
+def time_to_conversion_top_types(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Days to event of the five most frequent booking types among won leads, the rest as 'Other'."""
+    return timing.top_types_with_other(_won(spark, data_dir), n)
+
+
 def summary_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-type time-to-event rows plus an 'All' row over every won lead."""
     return timing.summary_with_total(_won(spark, data_dir))

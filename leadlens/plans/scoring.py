@@ -156,6 +156,12 @@ hl AS (SELECT category, CASE WHEN count(*) < 5 THEN 30.0 ELSE least(greatest(1.2
 CATEGORY_HALF_LIVES_SQL = f"WITH {_HL_CTES} SELECT * FROM hl"
 
 
+def closed_lead_half_lives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half-life per booking category as the mean age of its closed leads, clipped to 7-90 days."""
+    df = prepare.add_clean_booking_type(prepare.add_durations(inputs.decided(spark, data_dir)))
+    return scoring.closed_lead_half_lives(df)
+
+
 def decay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled weighted score decayed by lead age with its category's half-life, floored at 0.05."""
     hl = category_half_lives(spark, data_dir)
