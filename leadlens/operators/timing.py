@@ -35,8 +35,8 @@ def duration_stats(df: DataFrame):
             F.coalesce(F.stddev_samp(d), F.lit(0.0)).alias("std_days"), F.count("*").alias("count")]
 
 
-def time_to_conversion_by_type(won: DataFrame, min_count: int = 3) -> DataFrame:
-    return (won.where(F.col("clean_booking_type").isNotNull()).groupBy("clean_booking_type")
+def time_to_conversion_by_type(won: DataFrame, min_count: int = 3, column: str = "clean_booking_type") -> DataFrame:
+    return (won.where(F.col(column).isNotNull()).groupBy(column)
             .agg(*duration_stats(won)).where(F.col("count") >= min_count))
 
 

@@ -399,6 +399,14 @@ def time_to_conversion_top_types(spark: SparkSession, data_dir: str, n: int = 5)
     return timing.top_types_with_other(_won(spark, data_dir), n)
 
 
+def time_to_conversion_by_event_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days to event per booking event class (from the linked booking's event type) for won leads."""
+    df = prepare.add_event_category(prepare.add_durations(
+        inputs.labelled(spark, data_dir).join(inputs.bookings(spark, data_dir).select("box_key", "event_type"),
+                                              "box_key")))
+    return timing.time_to_conversion_by_type(timing.won_with_days(df), 3, "event_category")
+
+
 def summary_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-type time-to-event rows plus an 'All' row over every won lead."""
     return timing.summary_with_total(_won(spark, data_dir))

@@ -318,6 +318,27 @@ SELECT med AS median_score, high_rate, low_rate, CASE WHEN low_rate > 0 THEN hig
   coalesce(high_rate / nullif(low_rate, 0) > 1.25, false) AS notable FROM r"""
 
 
+def _adjustable_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = inputs.enriched(spark, data_dir)
+    return df.withColumn("adjusted_score", scoring.score_adjustable(df))
+
+
+def score_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each numeric lead feature with the adjustable score."""
+    from leadlens.operators import stats
+    from leadlens.plans.quality import TARGET_FEATURES
+
+    return stats.target_correlation(_adjustable_scored(spark, data_dir), TARGET_FEATURES, target="adjusted_score")
+
+
+def score_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean adjustable score and leads per inquiry month name, in calendar order."""
+    df = _adjustable_scored(spark, data_dir).where(F.col("inquiry_date").isNotNull())
+    return (df.groupBy(F.month("inquiry_date").alias("month_order"),
+                       F.date_format("inquiry_date", "MMMM").alias("month"))
+            .agg(F.count("*").alias("leads"), F.avg("adjusted_score").alias("mean_score")))
+
+
 def score_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean adjustable score, tier funnel with conversion per tier, and mean score per inquiry day."""
     df = inputs.enriched(spark, data_dir)

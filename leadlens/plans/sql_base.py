@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) restating the typing, keying and merge rules.
+"""Expected-result SQL (DuckDB dialect) restating the typing, keying and merge rules.
 
 The jobs' tests run these statements over the same parquet tables, registered
 as views under their table names, and compare the results with the Spark jobs.

@@ -1,4 +1,4 @@
-"""Conversion, revenue and timing jobs against their reference SQL, plus laws."""
+"""Conversion, revenue and timing jobs against their expected-result SQL, plus laws."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, odd, name, job, sql):
+def test_job_matches_expected_sql(spark, odd, name, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
 
 

@@ -1,4 +1,4 @@
-"""Per-lead jobs against their reference SQL, plus edge rows."""
+"""Per-lead jobs against their expected-result SQL, plus edge rows."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, odd, name, job, sql):
+def test_job_matches_expected_sql(spark, odd, name, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
 
 

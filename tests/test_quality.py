@@ -1,4 +1,4 @@
-"""Data-quality and statistics jobs against reference SQL, brute force and laws."""
+"""Data-quality and statistics jobs against expected-result SQL, brute force and laws."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, odd, name, job, sql):
+def test_job_matches_expected_sql(spark, odd, name, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
 
 

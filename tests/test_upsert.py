@@ -1,4 +1,4 @@
-"""The merged leads and bookings tables against their reference SQL and edge rows."""
+"""The merged leads and bookings tables against their expected-result SQL and edge rows."""
 
 from __future__ import annotations
 
@@ -12,15 +12,15 @@ from leadlens.plans import ingest
 from leadlens.plans.sql_base import BOOKINGS_SQL, LEADS_SQL
 
 
-def test_leads_match_reference_sql(spark, sf001):
+def test_leads_match_expected_sql(spark, sf001):
     assert_same(ingest.upsert_lead_rows(spark, sf001), duck(sf001), LEADS_SQL)
 
 
-def test_bookings_match_reference_sql(spark, sf001):
+def test_bookings_match_expected_sql(spark, sf001):
     assert_same(ingest.upsert_booking_rows(spark, sf001), duck(sf001), BOOKINGS_SQL)
 
 
-def test_odd_tables_match_reference_sql(spark, odd):
+def test_odd_tables_match_expected_sql(spark, odd):
     assert_same(ingest.upsert_lead_rows(spark, odd), duck(odd), LEADS_SQL)
     assert_same(ingest.upsert_booking_rows(spark, odd), duck(odd), BOOKINGS_SQL)
 

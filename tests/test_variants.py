@@ -71,3 +71,12 @@ def test_tier_presets():
     assert scoring.tiers_from_threshold(0.5) == (0.5, 0.33, 0.165)
     assert scoring.tiers_from_points(40, 0.5) == (20, 10, 5)
     assert scoring.TIER_PRESETS["percent"][2] is None
+
+
+def test_score_monitoring_jobs(spark, odd):
+    months = SP.score_by_month(spark, odd).collect()
+    assert all(1 <= r["month_order"] <= 12 and 0 <= r["mean_score"] <= 100 for r in months)
+    corr = SP.score_feature_correlation(spark, odd).collect()
+    assert all(-1 <= r["r"] <= 1 for r in corr)
+    rows = P.time_to_conversion_by_event_class(spark, odd).collect()
+    assert all(r["count"] >= 3 for r in rows)
