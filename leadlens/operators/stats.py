@@ -1,9 +1,8 @@
 """Correlations, least-squares trend lines and approximate sketches.
 
-Correlations are one global aggregation of guarded ``covar_samp`` and
-``stddev_samp`` terms (numerically stable, and NULL instead of an error on a
-constant column), with each column masked to the rows where its partner is
-present (pairwise deletion).
+Correlations use guarded ``covar_samp`` and ``stddev_samp`` (numerically
+stable, and NULL instead of an error on a constant column) over the rows where
+both columns are present (pairwise deletion), aggregated per column pair.
 """
 
 from __future__ import annotations
@@ -12,15 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pair_aggs(x: Column, y: Column, tag: str):
-    both = x.isNotNull() & y.isNotNull()
-    xm, ym = F.when(both, x), F.when(both, y)
-    return [F.count(F.when(both, 1)).alias(f"{tag}__n"), F.covar_samp(xm, ym).alias(f"{tag}__cov"),
-            F.stddev_samp(xm).alias(f"{tag}__sx"), F.stddev_samp(ym).alias(f"{tag}__sy")]
+def pair_stats(df: DataFrame, pairs) -> dict:
+    """(count, covar_samp, stddev_samp x, stddev_samp y) per column pair over rows where both are present.
+
+    Each row is expanded into one (a, b, x, y) row per pair and aggregated by
+    pair: a handful of compiled aggregates, combined map-side, whatever the
+    number of pairs.
+    """
+    arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                             F.col(b).cast("double").alias("y")) for a, b in pairs])
+    long = (df.select(F.explode(arr).alias("p")).select("p.*")
+            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    rows = long.groupBy("a", "b").agg(F.count("*").alias("n"), F.covar_samp("x", "y").alias("cov"),
+                                      F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")).collect()
+    return {(r["a"], r["b"]): (r["n"], r["cov"], r["sx"], r["sy"]) for r in rows}
 
 
-def _r(row, tag: str):
-    n, cov, sx, sy = row[f"{tag}__n"], row[f"{tag}__cov"], row[f"{tag}__sx"], row[f"{tag}__sy"]
+def _r(stat):
+    if stat is None:
+        return None
+    n, cov, sx, sy = stat
     if n is None or n < 2 or not sx or not sy or cov is None:
         return None
     return max(-1.0, min(1.0, cov / (sx * sy)))
@@ -30,20 +40,19 @@ def target_correlation(df: DataFrame, features, target: str = "outcome", max_nul
                        min_abs: float = 0.01) -> DataFrame:
     """Pearson r of each usable feature with the target, strongest first."""
     spark = df.sparkSession
-    y = F.col(target).cast("double")
     aggs = [F.count("*").alias("__rows")]
     for f in features:
         x = F.col(f).cast("double")
-        aggs += _pair_aggs(x, y, f) + [F.count(x).alias(f"{f}__nn"), F.min(x).alias(f"{f}__min"),
-                                       F.max(x).alias(f"{f}__max")]
+        aggs += [F.count(x).alias(f"{f}__nn"), F.min(x).alias(f"{f}__min"), F.max(x).alias(f"{f}__max")]
     row = df.agg(*aggs).first()
+    stats = pair_stats(df, [(f, target) for f in features])
     rows = []
     for f in features:
         if row["__rows"] == 0 or row[f"{f}__nn"] < (1 - max_null_share) * row["__rows"]:
             continue
         if row[f"{f}__min"] == row[f"{f}__max"]:
             continue
-        r = _r(row, f)
+        r = _r(stats.get((f, target)))
         if r is None or abs(r) <= min_abs:
             continue
         rows.append((f, r, abs(r), "positive" if r > 0 else "negative"))
@@ -56,22 +65,18 @@ def correlation_matrix(df: DataFrame, columns) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair, diagonal included."""
     spark = df.sparkSession
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs += _pair_aggs(F.col(a).cast("double"), F.col(b).cast("double"), f"{a}__{b}")
-    row = df.agg(*aggs).first()
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    stats = pair_stats(df, pairs)
     out = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{a}__{b}"
-            r = _r(row, tag)
-            if a == b and r is not None:
-                r = 1.0
-            n = row[f"{tag}__n"]
-            out.append((a, b, r, n))
-            if a != b:
-                out.append((b, a, r, n))
+    for a, b in pairs:
+        st = stats.get((a, b))
+        r = _r(st)
+        if a == b and r is not None:
+            r = 1.0
+        n = st[0] if st else 0
+        out.append((a, b, r, n))
+        if a != b:
+            out.append((b, a, r, n))
     return spark.createDataFrame(out, "a string, b string, r double, pairs bigint")
 
 
