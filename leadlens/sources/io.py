@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,12 @@ def export_csv(df: DataFrame, path: str, score: str | None = None, key: str = "b
         order = [F.col(score).isNull(), descending(score), F.col(key)]
     else:
         order = [F.col(key)]
-    numbered = global_index(df, order, "line_no").withColumn("line_no", F.col("line_no") + 1)
+    # Numbering reads the rows several times (count, boundary sample, numbering); keep them
+    # for the duration of the write only, since the result is read back from the files.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = global_index(kept, order, "line_no").withColumn("line_no", F.col("line_no") + 1)
     ordered = numbered.orderBy("line_no")
     ordered.write.mode("errorifexists").option("header", True).csv(path)
+    kept.unpersist()
     spark = df.sparkSession
     return (spark.read.option("header", True).schema(ordered.schema).csv(path))
