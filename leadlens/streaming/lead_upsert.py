@@ -1,14 +1,19 @@
 """Keep the leads table current while export rows arrive as a stream.
 
 Each micro-batch is reduced per key to, for every column, the maximum of
-struct(arrival order, value) over its non-null values, and merged into the
-previous state with the same maximum.  That merge is associative, commutative
-and idempotent, so the final state does not depend on batch sizes, on the
-order files arrive in, on copies delivered twice, or on a batch being replayed
-after a restart.  Every batch writes an immutable state version named by its
-batch id; a replayed batch whose version already exists is skipped.  Spark's
-checkpoint records which input files each batch consumed.  The published
-leads table is the latest state version without the ordering columns.
+struct(arrival order, value) over its non-null values.  That merge is
+associative, commutative and idempotent, so the final state does not depend on
+batch sizes, on the order files arrive in, on copies delivered twice, or on a
+batch being replayed after a restart.
+
+A batch writes only its own reduced rows as an immutable delta version (cost
+proportional to the batch, not the table).  Every ``compact_every`` batches a
+compaction merges the previous compacted state with the deltas since and
+writes a new compacted version.  The published leads table is the latest
+compacted state merged with the later deltas, without the ordering columns;
+since the merge is idempotent, a delta that is also inside a compaction does
+no harm.  A replayed batch whose versions already exist is skipped, and
+Spark's checkpoint records which input files each batch consumed.
 """
 
 from __future__ import annotations
@@ -35,55 +40,91 @@ def _batch_state(rows: DataFrame) -> DataFrame:
     return t.groupBy(F.col("key").alias("box_key")).agg(*aggs, F.max("loaded_at").alias("last_loaded_at"))
 
 
-def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    both = a.unionByName(b)
+def merge_all(parts: list[DataFrame]) -> DataFrame:
+    """Merge state tables: per key and column the maximum (order, value), and the latest load."""
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p)
     return both.groupBy("box_key").agg(*[F.max(c + ORDER).alias(c + ORDER) for c, _ in LEAD_FIELDS],
                                        F.max("last_loaded_at").alias("last_loaded_at"))
 
 
+def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
+    return merge_all([a, b])
+
+
 def published(state: DataFrame) -> DataFrame:
     """The leads table from a state version."""
     return state.select("box_key", *[F.col(c + ORDER)["v"].alias(c) for c, _ in LEAD_FIELDS], "last_loaded_at")
 
 
+COMPACT_EVERY = 8
+
+
 def _version(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
-def make_batch_writer(state_root: str):
+def _batch_id(version: str) -> int:
+    return int(version[1:])
+
+
+def current_state(spark: SparkSession, state_root: str, upto: int | None = None) -> DataFrame | None:
+    """Latest compacted state merged with the deltas after it (optionally only batches <= upto)."""
+    compacted = [v for v in store.versions(spark, f"{state_root}/compacted") if upto is None or _batch_id(v) <= upto]
+    base_id = _batch_id(compacted[-1]) if compacted else -1
+    deltas = [v for v in store.versions(spark, f"{state_root}/deltas")
+              if _batch_id(v) > base_id and (upto is None or _batch_id(v) <= upto)]
+    parts = ([store.read_version(spark, f"{state_root}/compacted", compacted[-1])] if compacted else [])
+    parts += [store.read_version(spark, f"{state_root}/deltas", v) for v in deltas]
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else merge_all(parts)
+
+
+def make_batch_writer(state_root: str, compact_every: int = COMPACT_EVERY):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         name = _version(batch_id)
-        existing = store.versions(spark, state_root)
-        if name in existing:
-            return
-        previous = [v for v in existing if v < name]
-        incoming = _batch_state(batch)
-        merged = incoming if not previous else merge_states(store.read_version(spark, state_root, previous[-1]), incoming)
-        store.write_version(merged, state_root, name)
+        if name not in store.versions(spark, f"{state_root}/deltas"):
+            store.write_version(_batch_state(batch), f"{state_root}/deltas", name)
+        if (batch_id + 1) % compact_every == 0 and name not in store.versions(spark, f"{state_root}/compacted"):
+            store.write_version(current_state(spark, state_root, batch_id), f"{state_root}/compacted", name)
     return write_batch
 
 
 def run(spark: SparkSession, source: str, schema, root: str, max_files_per_trigger: int | None = None,
-        available_now: bool = True):
+        available_now: bool = True, compact_every: int = COMPACT_EVERY):
     """Start (or resume) the stream from ``source`` into ``root``; returns the streaming query."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
-    writer = (rows.writeStream.foreachBatch(make_batch_writer(f"{root}/state"))
+    writer = (rows.writeStream.foreachBatch(make_batch_writer(f"{root}/state", compact_every))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def latest(spark: SparkSession, root: str) -> DataFrame | None:
-    state = store.read_version(spark, f"{root}/state")
-    return None if state is None else published(state)
+def latest(spark: SparkSession, root: str) -> DataFrame:
+    """The published leads table; empty (with its schema) before the first batch."""
+    state = current_state(spark, f"{root}/state")
+    if state is None:
+        from leadlens.operators.upsert import upsert_leads
+
+        empty = spark.createDataFrame([], "export_id bigint, line_no bigint, loaded_at timestamp_ntz, exported_at timestamp_ntz, "
+                                          + ", ".join(f"{c} string" for c in LEAD_EXPORT_COLUMNS[2:]))
+        return upsert_leads(empty)
+    return published(state)
+
+
+# Folder layout of the stream's state; part of the stream's folder name so that a
+# checkpoint is never resumed against a state written in another layout.
+LAYOUT = "deltas-v1"
 
 
 def stream_root(base: str, source: str) -> str:
-    return f"{base}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    return f"{base}/{hashlib.sha1(f'{source}|{LAYOUT}'.encode()).hexdigest()[:12]}"
 
 
 def order_column(c: str) -> Column:

@@ -29,16 +29,17 @@ def test_stream_lead_upsert_equals_batch(spark, odd):
     order = [chunks[3], chunks[0], chunks[1], chunks[1], chunks[2], chunks[5], chunks[4]]
     for i, c in enumerate(order[:3]):
         c.coalesce(1).write.parquet(f"{src}/part{i}")
-    q = lead_upsert.run(spark, f"{src}/*", rows.schema, root, max_files_per_trigger=1)
+    q = lead_upsert.run(spark, f"{src}/*", rows.schema, root, max_files_per_trigger=1, compact_every=2)
     q.awaitTermination()
     for i, c in enumerate(order[3:], start=3):
         c.coalesce(1).write.parquet(f"{src}/part{i}")
-    q = lead_upsert.run(spark, f"{src}/*", rows.schema, root, max_files_per_trigger=2)
+    q = lead_upsert.run(spark, f"{src}/*", rows.schema, root, max_files_per_trigger=2, compact_every=2)
     q.awaitTermination()
     # A batch replayed after a restart must not change the state.
-    writer = lead_upsert.make_batch_writer(f"{root}/state")
-    versions = lead_upsert.store.versions(spark, f"{root}/state")
+    writer = lead_upsert.make_batch_writer(f"{root}/state", 2)
+    versions = lead_upsert.store.versions(spark, f"{root}/state/deltas")
     writer(chunks[0], int(versions[-1][1:]))
+    assert lead_upsert.store.versions(spark, f"{root}/state/compacted")
     got = lead_upsert.latest(spark, root)
     want = upsert_leads(rows)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -60,3 +61,10 @@ def test_stream_score_requests_equals_batch(spark, odd):
     want = score_requests(reqs)
     assert got.count() == want.count() == reqs.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_latest_before_first_batch_is_empty_with_schema(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="leadlens-empty-")
+    out = lead_upsert.latest(spark, root)
+    want = upsert_leads(spark.read.parquet(f"{sf0001}/lead_rows.parquet"))
+    assert out.count() == 0 and out.schema == want.schema
