@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,19 +32,33 @@ def remainder(doc_id: str, divisor: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % divisor, F.lit(-1))
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder and go on from there.
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
 
-    Later steps read the written rows, so a lost executor costs no more than
-    the tasks it ran.  A session without a checkpoint folder gets a temporary
-    one, which only a local master can share with its executors.
+    A session without one gets a temporary folder, which only a local master
+    can share with its executors.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="leadlens-checkpoint-"))
+    return context.getCheckpointDir()
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for tables that executors write and read."""
+    return f"{_checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Write the rows to the shared checkpoint folder and go on from there.
+
+    Later steps read the written rows, so a lost executor costs no more than
+    the tasks it ran.
+    """
+    _checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 

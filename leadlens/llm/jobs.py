@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.corpus import read_table, word_count
+from leadlens.llm.decontaminate import benchmark_leaks
 from leadlens.llm.exact import label_repeats
 from leadlens.llm.mixing import mix_sources
 from leadlens.llm.quality import score_quality
@@ -32,3 +33,8 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is a good one."""
     return score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold near copies of benchmark items."""
+    return benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
