@@ -10,6 +10,7 @@ from leadlens.llm.decontaminate import benchmark_leaks
 from leadlens.llm.exact import label_repeats
 from leadlens.llm.mixing import mix_sources
 from leadlens.llm.quality import score_quality
+from leadlens.llm.secrets import report_secrets
 from leadlens.llm.simhash import near_duplicates
 
 
@@ -38,3 +39,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold near copies of benchmark items."""
     return benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document."""
+    return report_secrets(read_table(spark, folder, "documents"))
