@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,3 +84,11 @@ def with_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     known = labels.where(F.col(label).isNotNull() & (remainder("doc_id", 4) != 2))
     known = known.groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
     return docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id")
+
+
+def sum_cells(parts: DataFrame, size: int) -> np.ndarray:
+    """Sum the rows (cell, value) of all partitions by cell; the driver gets one value a cell."""
+    sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+    out = np.zeros(size)
+    out[sums["cell"].to_numpy("i8")] = sums["value"]
+    return out

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadlens.llm.corpus import read_table, word_count
 from leadlens.llm.decontaminate import benchmark_leaks
 from leadlens.llm.exact import label_repeats
+from leadlens.llm.language_model import score_texts
 from leadlens.llm.mixing import mix_sources
 from leadlens.llm.quality import score_quality
 from leadlens.llm.secrets import report_secrets
@@ -44,3 +45,8 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document."""
     return report_secrets(read_table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under word counts and under a language model."""
+    return score_texts(read_table(spark, folder, "documents"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.llm.calibration import Calibration, fit_calibration
-from leadlens.llm.corpus import remainder, settle, whole_text, with_labels
+from leadlens.llm.corpus import remainder, settle, sum_cells, whole_text, with_labels
 
 #: What `text_statistics` returns, in order.
 STATISTICS = ("log_words", "log_lines", "word_length", "distinct_words", "repeated_words", "distinct_lines",
@@ -106,10 +106,8 @@ def normal_equations(rows: DataFrame, features: FourierMap) -> tuple[np.ndarray,
                 total += z.T @ z
         yield pd.DataFrame({"cell": np.arange(len(upper[0])), "value": total[upper]})
 
-    sums = rows.mapInPandas(partial, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
-    table, got = np.zeros((side + 1, side + 1)), sums.toPandas()
-    at = got["cell"].to_numpy()
-    table[upper[0][at], upper[1][at]] = got["value"]
+    table = np.zeros((side + 1, side + 1))
+    table[upper] = sum_cells(rows.mapInPandas(partial, "cell int, value double"), len(upper[0]))
     table += np.triu(table, 1).T
     return table[:side, :side], table[:side, side]
 
