@@ -13,6 +13,7 @@ from leadlens.llm.mixing import mix_sources
 from leadlens.llm.quality import score_quality
 from leadlens.llm.secrets import report_secrets
 from leadlens.llm.simhash import near_duplicates
+from leadlens.llm.toxicity import score_toxicity
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +51,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document under word counts and under a language model."""
     return score_texts(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
