@@ -10,6 +10,7 @@ from leadlens.llm.decontaminate import benchmark_leaks
 from leadlens.llm.exact import label_repeats
 from leadlens.llm.language_model import score_texts
 from leadlens.llm.mixing import mix_sources
+from leadlens.llm.passages import find_repeats
 from leadlens.llm.quality import score_quality
 from leadlens.llm.secrets import report_secrets
 from leadlens.llm.simhash import near_duplicates
@@ -56,3 +57,8 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic."""
     return score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words and more that documents share."""
+    return find_repeats(read_table(spark, folder, "documents"))
