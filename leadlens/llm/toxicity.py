@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -33,11 +33,14 @@ DISGUISE, SEPARATE, REPEAT = 1.0, 0.5, 0.7
 EDGE, OTHER, SIGNS = 0, 27, 28
 #: Labelled documents that cues are learned from, about.
 LEARNED_FROM = 20_000
+#: Longest word that is restored, and the tokens that a task remembers.
+LONGEST, REMEMBERED = 64, 300_000
 
-WORDS = re.compile(r"[^\s,;:?\"'“”«»()\[\]{}<>/\\=#%&]+")
-ENDING = ".-_*~!$@|+"
-DISGUISED = re.compile(r"(?=\S*[^\W\d_])\S*(?:[^\W\d_][0-9@$!|+€._*~-]|[0-9@$!|+€](?=[^\W\d_])|([^\W\d_])\1\1)\S*")
-SPACED = re.compile(r"(?<!\S)(?:[\w@$!|+€][ .\-_*~]+){3,}[\w@$!|+€](?!\S)")
+#: What words are stripped of; marks that may stand for a letter are cut from their end only.
+AROUND, ENDING = ",;:?\"'“”«»()[]{}<>/\\=#%&", ",;:?\"'“”«»()[]{}<>/\\=#%&.-_*~!$@|+"
+DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€._*~-]|[0-9@$!|+€][^\W\d_]")
+TRIPLED = re.compile(r"([^\W\d_])\1\1")
+SPACED = re.compile(r"(?: \S){4,}(?= |$)")
 
 
 def sign_of(letter: str) -> int:
@@ -96,53 +99,81 @@ def cues_of(word: str) -> tuple[str, ...]:
     return (word, word[:5] + "+", word[:4] + "+") if len(word) > 5 else (word, word[:4] + "+")
 
 
-@dataclass
 class Reader:
-    """Distinct words of a text, with the restored form of the disguised ones."""
+    """Words of a text as they stand, with the restored form of the disguised ones."""
+
+    def __init__(self, costs: np.ndarray):
+        self.costs = costs
+
+    def __getstate__(self) -> dict:
+        return {"costs": self.costs}
 
-    costs: np.ndarray
+    @cached_property
+    def nested(self) -> list:
+        return self.costs.tolist()
 
-    def __post_init__(self):
-        self._restore = None
+    def readings(self, token: str) -> list[str]:
+        word = token.lstrip(AROUND).rstrip(ENDING)
+        hidden = TRIPLED.search(word) if word.isalpha() else DISGUISED.search(word) or TRIPLED.search(word)
+        return [word, restore(word, self.nested)] if hidden and len(word) <= LONGEST else [word]
 
-    def __getstate__(self):
-        return {"costs": self.costs, "_restore": None}
+    def spaced(self, text: str) -> list[str]:
+        """Words written letter by letter."""
+        return [restore(m[0].strip(), self.nested) for m in SPACED.finditer(f" {text}") if len(m[0]) <= 2 * LONGEST]
 
     def words(self, text: str) -> set[str]:
-        if self._restore is None:
-            nested = self.costs.tolist()
-            self._restore = lru_cache(100_000)(lambda token: restore(token, nested))
         text = text.lower()
-        found = {w.rstrip(ENDING) for w in set(WORDS.findall(text))}
-        joined = " ".join(found)
-        hidden = [m[0] for m in DISGUISED.finditer(joined)] + [m[0] for m in SPACED.finditer(text)]
-        found.update(self._restore(token) for token in hidden if len(token) <= 64)
-        found.discard("")
+        return {w for token in set(text.split()) for w in self.readings(token)}.union(self.spaced(text)) - {""}
+
+
+class Strengths(dict):
+    """The strongest cue of each token met so far."""
+
+    def __init__(self, reader: Reader, cues: dict[str, float]):
+        super().__init__()
+        self.reader, self.cues = reader, cues
+        self.heads = {cue.rstrip("+")[:4] for cue in cues}
+
+    def of(self, words: list[str]) -> float:
+        best = 0.0
+        for word in words:
+            if word[:4] in self.heads:
+                best = max(best, *(self.cues.get(c, 0.0) for c in cues_of(word)))
+        return best
+
+    def __missing__(self, token: str) -> float:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[token] = found = self.of(self.reader.readings(token))
         return found
 
 
 @dataclass
 class ToxicityModel:
     reader: Reader
-    strength: dict[str, float]
+    cues: dict[str, float]
     calibration: Calibration
 
-    def raw(self, text: str) -> float:
-        """The strongest cue of the text."""
-        known = self.strength
-        return max((known[c] for w in self.reader.words(text) for c in cues_of(w) if c in known), default=0.0)
-
     def score(self, text: Column, calibrated: bool = True) -> Column:
         """Probability that the text is toxic, or the strength of its strongest cue."""
+        reader, cues, calibration = self.reader, self.cues, self.calibration
 
         @F.pandas_udf("double")
-        def of(texts: pd.Series) -> pd.Series:
-            raw = np.array([self.raw(t) for t in texts], float)
-            return pd.Series(self.calibration(raw) if calibrated else raw, dtype=float)
+        def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            strengths = Strengths(reader, cues)
+            for texts in batches:
+                raw = np.array([strongest_cue(t, strengths) for t in texts], float)
+                yield pd.Series(calibration(raw) if calibrated else raw, dtype=float)
 
         return of(text)
 
 
+def strongest_cue(text: str, strengths: Strengths) -> float:
+    text = text.lower()
+    return max(max(map(strengths.__getitem__, set(text.split())), default=0.0),
+               strengths.of(strengths.reader.spaced(text)))
+
+
 def sketch_of(text: str) -> int:
     """Smallest hash of the three-word shingles, which near copies mostly share."""
     words = text.split()
