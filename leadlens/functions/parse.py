@@ -15,22 +15,29 @@ ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
 US_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{1,2}):(\d{2}) ([AaPp][Mm])$"
 CLOCK_PATTERN = r"^(\d{1,2}):(\d{2}) ?([AaPp][Mm])$"
 # Characters dropped from money and count text before casting.
-NUMBER_NOISE = r"[$, ]"
+NUMBER_NOISE = r"[$,\s]"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column | str) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.trim(col_(c), F.lit(WHITE_SPACE))
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Text that is empty after trimming becomes NULL; other text is kept as given."""
     c = col_(c)
-    return F.when(F.trim(c) != "", c)
+    return F.when(strip(c) != "", c)
 
 
 def parse_timestamp(c: Column | str) -> Column:
     """Parse export date text to TIMESTAMP_NTZ; anything else is NULL."""
-    t = F.trim(col_(c))
+    t = strip(c)
     iso = F.when(t.rlike(ISO_PATTERN), t.try_cast("timestamp_ntz"))
     hour12 = F.regexp_extract(t, US_PATTERN, 4).try_cast("int")
     pm = F.upper(F.regexp_extract(t, US_PATTERN, 6)) == "PM"
@@ -50,8 +57,9 @@ def parse_timestamp(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Money or measure text to DOUBLE after dropping '$', ',' and spaces."""
-    return F.regexp_replace(col_(c), NUMBER_NOISE, "").try_cast("double")
+    """Money or measure text to DOUBLE after dropping '$', ',' and white space; words such as 'NaN' are no numbers."""
+    t = F.regexp_replace(col_(c), NUMBER_NOISE, "")
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def parse_count(c: Column | str) -> Column:
@@ -61,7 +69,7 @@ def parse_count(c: Column | str) -> Column:
 
 def clock_minutes(c: Column | str) -> Column:
     """Minutes after midnight of 12-hour clock text such as '7:00 PM'."""
-    t = F.trim(col_(c))
+    t = strip(c)
     hour12 = F.regexp_extract(t, CLOCK_PATTERN, 1).try_cast("int")
     minute = F.regexp_extract(t, CLOCK_PATTERN, 2).try_cast("int")
     pm = F.upper(F.regexp_extract(t, CLOCK_PATTERN, 3)) == "PM"
@@ -81,5 +89,5 @@ FALSE_WORDS = ("false", "f", "no", "n", "0")
 
 
 def parse_boolean(c: Column | str) -> Column:
-    t = F.lower(F.trim(col_(c).cast("string")))
+    t = F.lower(strip(col_(c).cast("string")))
     return F.when(t.isin(*TRUE_WORDS), True).when(t.isin(*FALSE_WORDS), False)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadlens.functions.parse import col_
+from leadlens.functions.parse import col_, strip
 
 # Status words, after trimming and lower-casing, that mean a won or lost lead.
 WON_STATUSES = ("definite", "definte", "tentative", "won", "win")
@@ -13,7 +13,7 @@ LOST_STATUSES = ("lost",)
 
 
 def norm_status(c: Column | str) -> Column:
-    return F.lower(F.trim(col_(c)))
+    return F.lower(strip(c))
 
 
 def outcome(status: Column | str) -> Column:
@@ -28,7 +28,7 @@ LOST_TRIGGERS = ("cool", "cold")
 
 
 def trigger_outcome(trigger: Column | str) -> Column:
-    t = F.lower(F.trim(col_(trigger)))
+    t = F.lower(strip(trigger))
     return F.when(t.isin(*WON_TRIGGERS), 1).when(t.isin(*LOST_TRIGGERS), 0).cast("int")
 
 
@@ -37,7 +37,7 @@ def phone10(c: Column | str) -> Column:
     c = col_(c)
     digits = F.regexp_replace(c, r"[^0-9]", "")
     n = F.length(digits)
-    return (F.when(F.trim(c) == "#ERROR!", None)
+    return (F.when(strip(c) == "#ERROR!", None)
             .when(n >= 10, F.substring(digits, -10, 10))
             .when(n >= 1, digits))
 
@@ -48,7 +48,7 @@ def area_code(phone_digits: Column | str) -> Column:
 
 
 def email_norm(c: Column | str) -> Column:
-    e = F.lower(F.trim(col_(c)))
+    e = F.lower(strip(c))
     return F.when((e != "") & e.contains("@"), e)
 
 
@@ -58,7 +58,7 @@ def canonical_header(c: Column | str) -> Column:
     Lower-case and trim, turn each run of non-word characters into '_', strip
     leading and trailing '_', then resolve the known aliases.
     """
-    h = F.regexp_replace(F.lower(F.trim(col_(c))), r"[^0-9a-z_]+", "_")
+    h = F.regexp_replace(F.lower(strip(c)), r"[^0-9a-z_]+", "_")
     h = F.regexp_replace(h, r"^_+|_+$", "")
     return (F.when(h.isin("email_address", "email"), "email")
             .when(h.isin("phone", "phone_number"), "phone_number")

@@ -131,7 +131,12 @@ def scorecard_values() -> dict[str, Column]:
 
 
 def apply_scorecard(df: DataFrame, card: list[tuple[str, str, int]]) -> DataFrame:
-    """Score with a scorecard given as (feature, direction, points) rows."""
+    """Score with a scorecard given as (feature, direction, points) rows.
+
+    A feature is a normalized measure, a further numeric column, or
+    `column=value`, which counts 1 for leads with that value.  Missing values
+    add nothing; a feature that the leads don't have is an error.
+    """
     values = scorecard_values()
     total = F.lit(0.0)
     max_points = 0
@@ -141,10 +146,12 @@ def apply_scorecard(df: DataFrame, card: list[tuple[str, str, int]]) -> DataFram
         if feature == "days_since_inquiry":
             age = F.col("days_since_inquiry").cast("double")
             term = F.lit(points * sign) * (F.lit(1.0) - F.pow(F.lit(2.0), -age / 30.0))
-        elif feature in values:
-            term = F.lit(points * sign) * F.least(values[feature].cast("double"), F.lit(1.0))
         else:
-            continue
+            column, _, level = feature.partition("=")
+            if column not in values and column not in df.columns:
+                raise ValueError(f"the leads have no scorecard feature {feature!r}")
+            value = (F.col(column) == level) if level else values.get(feature, F.col(column))
+            term = F.lit(points * sign) * F.least(F.coalesce(value.cast("double"), F.lit(0.0)), F.lit(1.0))
         total = total + F.coalesce(term, F.lit(0.0))
     pct = total * 100.0 / max_points if max_points else F.lit(None).cast("double")
     return df.withColumn("score", total).withColumn("pct", pct)
@@ -154,17 +161,17 @@ def category_half_lives(decided: DataFrame, category: str = "clean_booking_type"
                         factor: float = 1.2, lo: float = 7.0, hi: float = 90.0, min_won: int = 5,
                         fallback: float = 30.0) -> DataFrame:
     """Half-life per category from won leads' ages, clipped, plus a '__default__' row."""
-    won = decided.where((F.col("outcome") == 1) & F.col(age).isNotNull())
-    med = F.percentile(F.col(age).cast("double"), 0.5)
+    won_age = F.when(F.col("outcome") == 1, F.col(age).cast("double"))
+    med, wins = F.percentile(won_age, 0.5), F.count(won_age)
 
     def clip(x: Column) -> Column:
         return F.when(x.isNull(), None).when(x < lo, lo).when(x > hi, hi).otherwise(x)
 
-    per = (won.groupBy(F.col(category).alias("category"))
-           .agg(med.alias("_m"), F.count("*").alias("won_leads"))
+    per = (decided.groupBy(F.col(category).alias("category"))
+           .agg(med.alias("_m"), wins.alias("won_leads"))
            .select("category", F.when(F.col("won_leads") < min_won, F.lit(fallback))
                    .otherwise(clip(F.lit(factor) * F.col("_m"))).alias("half_life"), "won_leads"))
-    default = won.agg(med.alias("_m"), F.count("*").alias("won_leads")).select(
+    default = decided.agg(med.alias("_m"), wins.alias("won_leads")).select(
         F.lit("__default__").alias("category"),
         F.when(F.col("won_leads") < min_won, F.lit(fallback)).otherwise(clip(F.col("_m"))).alias("half_life"),
         "won_leads")

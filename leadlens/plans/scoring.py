@@ -148,11 +148,11 @@ def category_half_lives(spark: SparkSession, data_dir: str) -> DataFrame:
 _HL_CTES = f"""leads AS ({LEADS_SQL}),
 d AS (SELECT box_key, {clean_booking_type_sql()} AS category, {OUTCOME_SQL} AS outcome,
         {floor_days_sql('inquiry_date', AS_OF)} AS age FROM leads),
-w AS (SELECT * FROM d WHERE outcome = 1 AND age IS NOT NULL),
-hl AS (SELECT category, CASE WHEN count(*) < 5 THEN 30.0 ELSE least(greatest(1.2 * quantile_cont(age, 0.5), 7.0), 90.0) END AS half_life,
-         count(*) AS won_leads FROM w GROUP BY 1
-       UNION ALL SELECT '__default__', CASE WHEN count(*) < 5 THEN 30.0
-         ELSE least(greatest(quantile_cont(age, 0.5), 7.0), 90.0) END, count(*) FROM w)"""
+w AS (SELECT category, CASE WHEN outcome = 1 THEN age END AS age FROM d WHERE outcome IS NOT NULL),
+hl AS (SELECT category, CASE WHEN count(age) < 5 THEN 30.0 ELSE least(greatest(1.2 * quantile_cont(age, 0.5), 7.0), 90.0) END AS half_life,
+         count(age) AS won_leads FROM w WHERE category IS NOT NULL GROUP BY 1
+       UNION ALL SELECT '__default__', CASE WHEN count(age) < 5 THEN 30.0
+         ELSE least(greatest(quantile_cont(age, 0.5), 7.0), 90.0) END, count(age) FROM w)"""
 CATEGORY_HALF_LIVES_SQL = f"WITH {_HL_CTES} SELECT * FROM hl"
 
 

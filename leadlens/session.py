@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "leadlens",
@@ -52,3 +52,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The checkpoint folder the cluster names, if any."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     return root or spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write the rows to the checkpoint folder and read them from there; without a folder the plan stays lazy."""
+    folder = checkpoint_dir(df.sparkSession)
+    if not folder:
+        return df
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()

@@ -17,6 +17,12 @@ def equality_filter(**filters) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+# Writing and reading back with these gives the same values: padding, quotes, line breaks, microseconds.
+# CSV can't tell an empty text from a missing one, so both read back as null; merged leads have no empty texts.
+CSV_FORM = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def export_csv(df: DataFrame, path: str, score: str | None = None, key: str = "box_key") -> DataFrame:
     """Write ``df`` as a CSV folder with a header, sorted by score descending when given.
 
@@ -35,7 +41,7 @@ def export_csv(df: DataFrame, path: str, score: str | None = None, key: str = "b
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     numbered = global_index(kept, order, "line_no").withColumn("line_no", F.col("line_no") + 1)
     ordered = numbered.orderBy("line_no")
-    ordered.write.mode("errorifexists").option("header", True).csv(path)
+    ordered.write.mode("errorifexists").options(**CSV_FORM, quoteAll=True).csv(path)
     kept.unpersist()
     spark = df.sparkSession
-    return (spark.read.option("header", True).schema(ordered.schema).csv(path))
+    return spark.read.options(**CSV_FORM, multiLine=True).schema(ordered.schema).csv(path)

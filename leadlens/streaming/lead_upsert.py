@@ -19,6 +19,7 @@ Spark's checkpoint records which input files each batch consumed.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,18 @@ def _version(batch_id: int) -> str:
 
 
 def _batch_id(version: str) -> int:
-    return int(version[1:])
+    return int(version[1:13])
+
+
+def _write_once(df_of, root: str, batch_id: int) -> None:
+    """Write a batch's version unless it was committed before.
+
+    Every attempt has a folder of its own, so one that was stopped half-way
+    doesn't stand in the way of the next.
+    """
+    df = df_of()
+    if all(_batch_id(v) != batch_id for v in store.versions(df.sparkSession, root)):
+        store.write_version(df, root, f"{_version(batch_id)}-{uuid.uuid4().hex[:8]}")
 
 
 def current_state(spark: SparkSession, state_root: str, upto: int | None = None) -> DataFrame | None:
@@ -85,11 +97,9 @@ def current_state(spark: SparkSession, state_root: str, upto: int | None = None)
 def make_batch_writer(state_root: str, compact_every: int = COMPACT_EVERY):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        name = _version(batch_id)
-        if name not in store.versions(spark, f"{state_root}/deltas"):
-            store.write_version(_batch_state(batch), f"{state_root}/deltas", name)
-        if (batch_id + 1) % compact_every == 0 and name not in store.versions(spark, f"{state_root}/compacted"):
-            store.write_version(current_state(spark, state_root, batch_id), f"{state_root}/compacted", name)
+        _write_once(lambda: _batch_state(batch), f"{state_root}/deltas", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            _write_once(lambda: current_state(spark, state_root, batch_id), f"{state_root}/compacted", batch_id)
     return write_batch
 
 

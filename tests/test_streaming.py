@@ -38,7 +38,7 @@ def test_stream_lead_upsert_equals_batch(spark, odd):
     # A batch replayed after a restart must not change the state.
     writer = lead_upsert.make_batch_writer(f"{root}/state", 2)
     versions = lead_upsert.store.versions(spark, f"{root}/state/deltas")
-    writer(chunks[0], int(versions[-1][1:]))
+    writer(chunks[0], lead_upsert._batch_id(versions[-1]))
     assert lead_upsert.store.versions(spark, f"{root}/state/compacted")
     got = lead_upsert.latest(spark, root)
     want = upsert_leads(rows)
