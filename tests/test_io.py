@@ -64,6 +64,31 @@ def test_import_matches_merge_rules(spark, odd):
     assert sum(r["inserted"] for r in report) == out.count()
 
 
+def test_import_keeps_what_is_stored(spark, odd, sf0001):
+    first = IO.import_lead_files(spark, sf0001, "shared")
+    want = {r[0] for r in first.select("box_key").collect()}
+    new = sum(r["inserted"] for r in IO.import_report(spark, odd, "shared").collect())
+    both = IO.import_lead_files(spark, odd, "shared")
+    keys = {r[0] for r in both.select("box_key").collect()}
+    assert want <= keys and len(keys) == both.count() == len(want) + new
+    again = IO.import_lead_files(spark, odd, "shared")
+    assert again.exceptAll(both).isEmpty() and both.exceptAll(again).isEmpty()
+
+
+def test_refresh_merges_files_into_both_tables(spark, odd):
+    out = IO.refresh_crm_tables(spark, odd).persist()
+    for name, stored in (("leads", ingest.upsert_lead_rows(spark, odd)), ("bookings", ingest.upsert_booking_rows(spark, odd))):
+        part = out.where(F.col("table_name") == name)
+        assert part.count() == part.select("box_key").distinct().count()
+        assert stored.join(part, "box_key", "left_anti").isEmpty()
+        kept = part.where("change = 'kept'").select(stored.columns)
+        assert kept.exceptAll(stored).isEmpty()
+        before = stored.select("box_key", F.col("city").alias("was")).join(part.where("city IS NULL"), "box_key")
+        assert before.where("was IS NOT NULL").isEmpty()
+        assert part.where("change = 'inserted'").join(stored, "box_key").isEmpty()
+    out.unpersist()
+
+
 def test_snapshot_round_trip(spark, sf0001):
     v = dt.datetime(2026, 1, 2, 3, 4, 5)
     first = {r["object"]: r["row_count"] for r in IO.snapshot_leads(spark, sf0001, v).collect()}
