@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,17 +50,16 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/leadlens/{name}"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder the cluster names, if any."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    return root or spark.sparkContext.getCheckpointDir()
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Write the rows to the checkpoint folder and read them from there; without a folder the plan stays lazy."""
-    folder = checkpoint_dir(df.sparkSession)
-    if not folder:
-        return df
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(folder)
+    """Write the rows to the shared checkpoint folder and go on from there, so that a lost executor costs little.
+
+    A local session without a folder gets a temporary one; on a cluster,
+    `spark.checkpoint.dir` has to name one that all executors share.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="leadlens-checkpoint-"))
     return df.checkpoint()
