@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from leadlens.functions import buckets as B
 from leadlens.functions.calendar import MONTHS, WEEKDAYS, week_start
 from leadlens.operators.ranking import global_index
+from leadlens.session import materialize
 
 Z95 = 1.959964
 
@@ -33,8 +34,11 @@ def rate(won: Column | str = "won", total: Column | str = "total") -> Column:
 
 
 def rank_by(df: DataFrame, order, name: str = "rank") -> DataFrame:
-    """1-based rank in a total order, computed without a single-task window."""
-    return global_index(df, order, name).withColumn(name, (F.col(name) + 1).cast("int"))
+    """1-based rank in a total order, computed without a single-task window.
+
+    The rows are written once, as ranking reads them several times.
+    """
+    return global_index(materialize(df), order, name).withColumn(name, (F.col(name) + 1).cast("int"))
 
 
 def kpi_summary(decided: DataFrame) -> DataFrame:

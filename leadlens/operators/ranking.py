@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlens.session import materialize
+
 SAMPLES_PER_RANGE = 20
 
 
@@ -121,6 +123,26 @@ def global_running_sum(df: DataFrame, order_cols, sum_cols, prefix: str = "cum_"
     return out
 
 
+def medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact (group, median) of a double column for each non-null group, whatever the number of distinct values.
+
+    Rows are first counted by value; the two middle ranks are then looked up in
+    running counts over all groups, so that no task holds the values of one.
+    """
+    counts = materialize(df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+                         .groupBy(F.col(group).alias("group"), F.col(value).cast("double").alias("value"))
+                         .agg(F.count("*").alias("n")))
+    running = global_running_sum(counts, ["group", "value"], ["n"])
+    sizes = counts.groupBy("group").agg(F.sum("n").alias("size"))
+    before = running.groupBy("group").agg(F.min(F.col("cum_n") - F.col("n")).alias("before"))
+    ranked = (running.join(sizes, "group").join(before, "group")
+              .withColumn("last", F.col("cum_n") - F.col("before")))
+    reached = lambda rank: F.min(F.when(F.col("last") >= rank, F.col("value")))
+    lower, upper = F.floor((F.col("size") + 1) / 2), F.floor(F.col("size") / 2) + 1
+    return (ranked.groupBy("group").agg(reached(lower).alias("lower"), reached(upper).alias("upper"))
+            .select(F.col("group").alias(group), (F.col("lower") * 0.5 + F.col("upper") * 0.5).alias("median")))
+
+
 def consecutive_pairs(df: DataFrame, key: str, order_cols, value: str) -> DataFrame:
     """For each key, pairs (previous value, value) of consecutive rows in order.
 

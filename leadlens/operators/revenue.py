@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.calendar import month_name
 from leadlens.operators.conversion import rank_by
-from leadlens.operators.ranking import descending
+from leadlens.operators.ranking import descending, medians
+from leadlens.session import materialize
 
 MONEY = "decimal(18,2)"
 
@@ -65,8 +66,7 @@ def price_per_guest_stats(leads: DataFrame) -> DataFrame:
         F.struct(F.lit("booking_type").alias("grouping"), F.col("booking_type").alias("value")))
     x = (leads.where(F.col("price_per_guest").isNotNull())
          .select(F.explode(sets).alias("g"), "price_per_guest").select("g.*", "price_per_guest"))
-    return (x.where((F.col("grouping") == "overall") | F.col("value").isNotNull())
-            .groupBy("grouping", "value")
-            .agg(F.avg("price_per_guest").alias("mean"),
-                 F.percentile("price_per_guest", 0.5).alias("median"),
-                 F.count("*").alias("count")))
+    x = materialize(x.where((F.col("grouping") == "overall") | F.col("value").isNotNull())
+                    .withColumn("key", F.concat_ws("=", "grouping", "value")))
+    sizes = x.groupBy("key", "grouping", "value").agg(F.avg("price_per_guest").alias("mean"), F.count("*").alias("count"))
+    return sizes.join(medians(x, "key", "price_per_guest"), "key").select("grouping", "value", "mean", "median", "count")

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import conversion as C
-from leadlens.operators import joins, prepare, timing
-from leadlens.plans import inputs, quality, scoring
-from leadlens.session import shared_dir
+from leadlens.operators import evaluation, joins, prepare, scoring, stats, timing
+from leadlens.plans import inputs
+from leadlens.plans.quality import TARGET_FEATURES
+from leadlens.plans.scoring import weighted_scores
+from leadlens.session import materialize, shared_dir
 from leadlens.sources import store
 
 PREPARED_TABLE = "prepared_leads"
@@ -44,22 +46,27 @@ def _pct(c: Column) -> Column:
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per finding: overall rate, predictors, lift, timing, segments, locality, AUC, tiers."""
-    prep = prepared(spark, data_dir)
+    """One row per finding: overall rate, predictors, lift, timing, segments, locality, AUC, tiers.
+
+    The leads are prepared once and scored once; all findings read the written rows.
+    """
+    prep = materialize(prepared(spark, data_dir))
+    scored = materialize(weighted_scores(spark, data_dir).select("outcome", "score"))
+    pairs = scored.where("outcome IS NOT NULL").select(F.col("outcome").alias("label"), "score")
     decided = prep.where("outcome IS NOT NULL")
     parts = []
     kpi = C.kpi_summary(decided)
     parts.append(_finding(kpi, "overall_rate", F.lit(None), F.col("rate"),
                           F.format_string("%d of %d decided leads converted (%s)", F.col("won"), F.col("total"),
                                           _pct(F.col("rate")))))
-    corr = quality.target_correlation(spark, data_dir)
+    corr = materialize(stats.target_correlation(decided, TARGET_FEATURES))
     parts.append(_finding(corr.where("r > 0").orderBy(F.col("abs_r").desc(), "feature").limit(1), "top_predictor",
                           F.col("feature"), F.col("r"), F.format_string("%s rises with conversion (r = %.2f)",
                                                                          F.col("feature"), F.col("r"))))
     parts.append(_finding(corr.where("r < 0").orderBy(F.col("abs_r").desc(), "feature").limit(1), "top_risk",
                           F.col("feature"), F.col("r"), F.format_string("%s falls with conversion (r = %.2f)",
                                                                          F.col("feature"), F.col("r"))))
-    lift = scoring.median_split_lift(spark, data_dir)
+    lift = evaluation.median_split_lift(pairs)
     parts.append(_finding(lift, "score_lift", F.lit("score_weighted"), F.col("lift"),
                           F.format_string("Leads at or above the median score convert %.2fx as often%s", F.col("lift"),
                                           F.when(F.col("notable"), " (notable)").otherwise(""))))
@@ -89,10 +96,11 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(_finding(loc, "phone_locality", F.col("locality"), F.col("rate"),
                           F.format_string("%s phones convert at %s (%d leads)", F.col("locality"), _pct(F.col("rate")),
                                           F.col("total"))))
-    auc = scoring.roc_summary(spark, data_dir)
+    auc = evaluation.roc_summary(pairs)
     parts.append(_finding(auc, "score_auc", F.lit("score_weighted"), F.col("auc"),
                           F.format_string("Weighted score ROC AUC %.3f (%s)", F.col("auc"), F.col("grade"))))
-    tiers = scoring.assign_tiers_counts(spark, data_dir).where("tier IS NOT NULL")
+    scaled = scoring.min_max_scale(scored)
+    tiers = scoring.tier_counts(scaled.select(scoring.tier(F.col("score")).alias("tier"))).where("tier IS NOT NULL")
     parts.append(_finding(tiers, "tier_count", F.col("tier"), F.col("leads"),
                           F.format_string("%d leads in tier %s", F.col("leads"), F.col("tier"))))
     out = parts[0]

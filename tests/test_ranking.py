@@ -3,10 +3,12 @@ the data spans many shuffle partitions and keys are heavily repeated."""
 
 from __future__ import annotations
 
+import statistics
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from leadlens.operators.ranking import consecutive_pairs, descending, global_index, global_running_sum
+from leadlens.operators.ranking import consecutive_pairs, descending, global_index, global_running_sum, medians
 
 
 def _frame(spark, n=60000):
@@ -42,3 +44,19 @@ def test_consecutive_pairs_of_a_hot_key(spark):
     assert len(pairs) == len(want)
     got = sorted(zip(pairs["k"], pairs["from_value"], pairs["to_value"]))
     assert got == sorted(zip(want["k"], want["prev"].astype(int), want["v"]))
+
+
+def test_medians_match_sorted_values(spark):
+    """A group with most of the rows, ties, even and odd sizes, a single row, and nulls."""
+    rows = [("hot", float(i * 7919 % 1000) / 8) for i in range(3001)] + [("even", 1.0), ("even", 2.5), ("ties", 3.0)] * 2
+    rows += [("one", -1.5), ("none", None), (None, 4.0)]
+    values: dict[str, list[float]] = {}
+    for group, value in rows:
+        if group is not None and value is not None:
+            values.setdefault(group, []).append(value)
+    got = medians(spark.createDataFrame(rows, "name string, x double"), "name", "x").collect()
+    assert {r["name"]: r["median"] for r in got} == {g: statistics.median(v) for g, v in values.items()}
+
+
+def test_medians_of_no_rows(spark):
+    assert medians(spark.createDataFrame([], "name string, x double"), "name", "x").collect() == []
