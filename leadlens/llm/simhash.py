@@ -20,6 +20,8 @@ BYTE_BITS = np.unpackbits(np.arange(256, dtype="u1")[:, None], axis=1).astype(np
 CHUNK = 200_000
 #: Frontier rows that a search may hold before it splits its queries.
 FRONTIER = 4_000_000
+#: Fingerprints in a shard beyond which it is split, and how often parts are split again.
+CROWDED, SPLITS = 20_000, 3
 
 
 def simhash(text: str, size: int, seed: int = 42) -> int:
@@ -134,9 +136,11 @@ def link_shards(radius: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, rows = [], 0
         for batch in batches:
+            if not len(batch):
+                continue
             held.append(batch.to_numpy("i8"))
             rows += len(batch)
-            if rows >= CHUNK:
+            if rows >= CHUNK and held[0][0, 0] != held[-1][-1, 0]:
                 every = np.concatenate(held)
                 cut = np.searchsorted(every[:, 0], every[-1, 0])  # the last shard may go on
                 yield linked(every[:cut, 0], every[:cut, 1])
@@ -166,15 +170,49 @@ def shard_keys(column: str, radius: int, blocks: int) -> Column:
     return F.array(*keys)
 
 
-def near_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
+def part_keys(radius: int, level: int) -> Column:
+    """Parts of a shard that a fingerprint falls into: one for each of `radius` + 1 sets of bits.
+
+    Two fingerprints with at most `radius` differing bits agree in one of the
+    sets, and so meet in a part.  A set's bits are spread out, as crowded
+    fingerprints may differ in a few neighbouring bits alone; each level has
+    other sets.
+    """
+    sets = radius + 1
+    masks = [sum(1 << bit for bit in range(64) if bit // sets**level % sets == n) for n in range(sets)]
+    signed = [m - 2**64 if m >> 63 else m for m in masks]
+    return F.array(*(F.xxhash64("shard", F.lit(level), F.lit(n), F.col("fingerprint").bitwiseAND(F.lit(m)))
+                     for n, m in enumerate(signed)))
+
+
+def split_crowded(shards: DataFrame, radius: int, most: int) -> DataFrame:
+    """The rows (shard, fingerprint) with shards of more than `most` rows split into parts that keep every link."""
+    done = []
+    for level in range(SPLITS):
+        crowded = settle(shards.groupBy("shard").count().where(F.col("count") > most).select("shard"))
+        if crowded.isEmpty():
+            break
+        done.append(shards.join(crowded, "shard", "left_anti"))
+        parts = shards.join(crowded, "shard", "left_semi").select(
+            F.explode(part_keys(radius, level)).alias("shard"), "fingerprint")
+        shards = settle(parts)
+    for rows in done:
+        shards = shards.unionByName(rows)
+    return shards
+
+
+def near_fingerprints(prints: DataFrame, radius: int, most: int = CROWDED) -> DataFrame:
     """(fingerprint, root) of the distinct fingerprints that have others within the radius, links followed on.
 
     The number of blocks grows with the number of fingerprints, so that shards
-    stay small; every choice finds the same links.
+    stay small, and shards of more than `most` fingerprints are split; every
+    choice finds the same links.
     """
     count = prints.count()
     blocks = radius + (1 if count < 1 << 21 else 2 if count < 1 << 28 else 3)
     shards = prints.select(F.explode(shard_keys("fingerprint", radius, blocks)).alias("shard"), "fingerprint")
+    if count > most:
+        shards = split_crowded(shards, radius, most)
     links = (shards.repartition("shard").sortWithinPartitions("shard", "fingerprint")
              .mapInPandas(link_shards(radius), "a long, b long"))
     return connected_components(links).withColumnRenamed("node", "fingerprint")
