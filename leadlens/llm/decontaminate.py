@@ -10,6 +10,7 @@ recall.  Every match is verified by its edit distance.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.corpus import NO_ID, settle, whole_text
 
-#: Items with fewer words prove nothing and aren't searched for.
+#: Items with fewer words leave no room for edits and are searched for as they stand.
 LEAST_WORDS = 5
 #: Words embedded at a time.
 CHUNK = 1 << 18
 #: Bits for each key in the filter that tasks get, and its bound: 64 MB.
 BITS_PER_KEY, MOST_BITS = 64, 1 << 29
 APART = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+#: Characters of scripts without spaces between words (Thai to Khmer, kana, Han), each taken for a word, and their marks.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
+WIDE_MARKS = re.compile("[\u3000-\u3004\u3008-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,9 @@ LONG, SHORT = Sampling(4, 18, 6, 12, 3), Sampling(1, 6, 4, LEAST_WORDS, 1)
 
 
 def to_words(text: str) -> list[bytes]:
-    """Lower-cased runs of letters and digits."""
+    """Lower-cased runs of letters and digits; single characters where a script has no spaces."""
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \1 ", WIDE_MARKS.sub(" ", text))
     return text.lower().encode("utf-8", "surrogatepass").translate(APART).split()
 
 
@@ -81,21 +88,37 @@ def window_keys(words: np.ndarray, starts: np.ndarray, how: Sampling) -> Iterato
         yield key, at
 
 
+def sequence_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """A key for each `size` words in a row."""
+    count = max(0, len(words) - size + 1)
+    key = np.full(count, size, np.uint64)
+    for i in range(size):
+        key = (key ^ words[i:i + count]) * np.uint64(0xD6E8FEB86659FD93)
+        key ^= key >> np.uint64(32)
+    return key
+
+
 def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.uint64, len(words))
 
 
+def _item_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.assign(size=[len(to_words(text)) for text in batch["text"]])
+
+
 def _item_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for item, text in zip(batch["item_id"], batch["text"]):
+        for item, text in zip(batch["item"], batch["text"]):
             words = to_words(text)
             if len(words) < LEAST_WORDS:
-                continue
-            hashes = np.append(_hashes(words), np.uint64(0))
-            how = LONG if len(words) >= LONG.least else SHORT
-            starts = np.arange(len(words), dtype=np.int32)
-            keys = [key[at < len(words)] for key, at in window_keys(hashes, starts, how)]
-            yield pd.DataFrame({"key": np.unique(np.concatenate(keys)).view("i8"), "item_id": item})
+                keys = [sequence_keys(_hashes(words), len(words))]
+            else:
+                hashes = np.append(_hashes(words), np.uint64(0))
+                how = LONG if len(words) >= LONG.least else SHORT
+                starts = np.arange(len(words), dtype=np.int32)
+                keys = [key[at < len(words)] for key, at in window_keys(hashes, starts, how)]
+            yield pd.DataFrame({"key": np.unique(np.concatenate(keys)).view("i8"), "item": item})
 
 
 class KeyFilter:
@@ -120,9 +143,10 @@ class KeyFilter:
         return left
 
 
-def find_regions(filter_: KeyFilter, kinds: list[Sampling], reach: int):
+def find_regions(filter_: KeyFilter, kinds: list[Sampling], sizes: list[int], reach: int):
     """Function for mapInPandas over (id, mark, text): stretches of text around windows whose keys pass the filter.
 
+    `sizes` are the lengths of the items that are searched for as they stand.
     Hits less than `reach` words apart share a stretch, which goes on for `reach` words to either side.
     """
 
@@ -133,6 +157,10 @@ def find_regions(filter_: KeyFilter, kinds: list[Sampling], reach: int):
             for key, _ in window_keys(hashes, starts, how):
                 hit = filter_.passed(key)
                 found.append((starts[hit], key[hit]))
+        for size in sizes:
+            key = sequence_keys(hashes[:-1], size)
+            hit = filter_.passed(key)
+            found.append((hit, key[hit]))
         at, key = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(at, kind="stable")
         at, key = at[order], key[order]
@@ -187,8 +215,8 @@ def _verify(share: float):
                     continue
                 edits, end = nearest_passage(item, passage)
                 if edits <= most:
-                    rows.append((row.id, row.mark, row.item_id, edits, len(item), row.first + end))
-            yield pd.DataFrame(rows, columns=["id", "mark", "item_id", "edits", "item_words", "end_word"])
+                    rows.append((row.id, row.mark, row.item, row.item_id, edits, len(item), row.first + end))
+            yield pd.DataFrame(rows, columns=["id", "mark", "item", "item_id", "edits", "item_words", "end_word"])
 
     return run
 
@@ -196,27 +224,33 @@ def _verify(share: float):
 def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.2) -> DataFrame:
     """(id, mark, item_id, edits, item_words, end_word): items of which a document holds a near copy.
 
-    A copy has at most `share` of the item's words edited; the best one of each
-    document counts.  `mark` identifies the document's row.  Null texts count
-    as empty, repeated items as one if their id and text repeat.
+    A copy has at most `share` of the item's words edited, and none in items of
+    under five words; the best one of each document counts.  `mark` identifies
+    the document's row.  Null texts count as empty, repeated items as one if
+    their id and text repeat.  Items without an id count one by one.
     """
-    items = settle(items.select("item_id", whole_text().alias("text")).distinct())
-    keys = settle(items.where("item_id is not null").mapInPandas(_item_keys, "key long, item_id long"))
-    length = F.max(F.size(F.split("text", r"[^\p{L}\p{N}]+"))), F.min(F.size(F.split("text", r"[^\p{L}\p{N}]+")))
-    longest, shortest = items.agg(*length).first()
+    ids = F.coalesce(F.col("item_id").cast("long"), F.lit(NO_ID))
+    items = items.select(F.xxhash64(ids, whole_text()).alias("item"), ids.alias("item_id"), whole_text().alias("text")).distinct()
+    items = settle(items.mapInPandas(_item_sizes, "item long, item_id long, text string, size long").where("size > 0"))
+    keys = settle(items.mapInPandas(_item_keys, "key long, item long"))
+    size = F.col("size")
+    longest, shortest, sizes = items.agg(F.max(size), F.min(F.when(size >= LEAST_WORDS, size)),
+                                         F.collect_set(F.when(size < LEAST_WORDS, size))).first()
     reach = int((longest or 0) * (1 + share)) + LONG.steps
-    kinds = [LONG, SHORT] if (shortest or 0) < LONG.least + 2 else [LONG]
+    kinds = [LONG, SHORT] if (shortest or 0) < LONG.least else [LONG]
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), row_mark().alias("mark"),
                        whole_text().alias("text"))
-    regions = settle(rows.mapInPandas(find_regions(KeyFilter(keys, keys.count()), kinds, reach),
+    regions = settle(rows.mapInPandas(find_regions(KeyFilter(keys, keys.count()), kinds, sizes, reach),
                                       "id long, mark long, first long, passage string, keys array<long>"))
     hits = regions.select("mark", "first", F.explode("keys").alias("key")).join(keys, "key")
-    pairs = hits.select("mark", "first", "item_id").distinct()
-    found = (pairs.join(regions.drop("keys").distinct(), ["mark", "first"]).join(items, "item_id")
-             .mapInPandas(_verify(share), "id long, mark long, item_id long, edits long, item_words long, end_word long"))
+    pairs = hits.select("mark", "first", "item").distinct()
+    found = (pairs.join(regions.drop("keys").distinct(), ["mark", "first"]).join(items, "item")
+             .mapInPandas(_verify(share), "id long, mark long, item long, item_id long, edits long, item_words long, end_word long"))
     best = F.min(F.struct("edits", "end_word", "item_words")).alias("best")
-    return (found.groupBy("id", "mark", "item_id").agg(best)
-            .select("id", "mark", "item_id", "best.edits", "best.item_words", "best.end_word"))
+    nameless = F.when(F.col("item_id") == NO_ID, F.col("item")).alias("nameless")
+    return (found.groupBy("id", "mark", "item_id", nameless).agg(best)
+            .select("id", "mark", F.when(F.col("item_id") != NO_ID, F.col("item_id")).alias("item_id"),
+                    "best.edits", "best.item_words", "best.end_word"))
 
 
 def row_mark():
