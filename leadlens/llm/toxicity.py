@@ -3,7 +3,8 @@
 Disguised words are read as a noisy channel: each character may stand for a
 letter that looks like it, be a separator, or repeat the letter before it.  A
 Viterbi search takes the reading that the channel and a letter model of the
-corpus find likeliest.
+corpus find likeliest.  Where separators may also be the edges of words, the
+letters are parted into the likeliest words of the corpus.
 """
 
 from __future__ import annotations
@@ -33,13 +34,16 @@ DISGUISE, SEPARATE, REPEAT = 1.0, 0.5, 0.7
 EDGE, OTHER, SIGNS = 0, 27, 28
 #: Labelled documents that cues are learned from, about.
 LEARNED_FROM = 20_000
-#: Longest word that is restored, and the tokens that a task remembers.
-LONGEST, REMEMBERED = 64, 300_000
+#: Tokens that a task remembers.
+REMEMBERED = 300_000
+#: Words that letters are parted into, their most letters, and the price of a letter that belongs to none.
+VOCABULARY, LONGEST, STRAY = 50_000, 32, 20.0
 
 #: What words are stripped of; marks that may stand for a letter are cut from their end only.
 AROUND, ENDING = ",;:?\"'“”«»()[]{}<>/\\=#%&", ",;:?\"'“”«»()[]{}<>/\\=#%&.-_*~!$@|+"
 DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+€._*~-]|[0-9@$!|+€][^\W\d_]")
 TRIPLED = re.compile(r"([^\W\d_])\1\1")
+APART = re.compile(f"[{re.escape(SEPARATORS)}]")
 SPACED = re.compile(r"(?: \S){4,}(?= |$)")
 
 
@@ -71,11 +75,11 @@ def letter_model(texts: DataFrame) -> np.ndarray:
 
 def restore(token: str, costs: list) -> str:
     """The likeliest reading of a disguised word; `costs` is the letter model as nested lists."""
-    best = {(EDGE, EDGE, ""): (0.0, "")}  # last two signs and last letter: cost and reading so far
+    best: dict = {(EDGE, EDGE, ""): (0.0, None)}  # last two signs and last letter: cost, and letters as linked pairs
     for char in token:
         after: dict = {}
 
-        def offer(state: tuple, cost: float, read: str) -> None:
+        def offer(state: tuple, cost: float, read: tuple | None) -> None:
             if state not in after or cost < after[state][0]:
                 after[state] = cost, read
 
@@ -85,13 +89,36 @@ def restore(token: str, costs: list) -> str:
         for (a, b, last), (cost, read) in best.items():
             for letter, price in letters:
                 sign = sign_of(letter)
-                offer((b, sign, letter), cost + price + costs[a][b][sign], read + letter)
+                offer((b, sign, letter), cost + price + costs[a][b][sign], (read, letter))
                 if letter == last:
                     offer((a, b, last), cost + price + REPEAT, read)
             if char in SEPARATORS or not letters:
                 offer((a, b, last), cost + SEPARATE, read)
         best = after
-    return min((cost + costs[a][b][EDGE], read) for (a, b, _), (cost, read) in best.items())[1]
+    read = min((cost + costs[a][b][EDGE], n, read) for n, ((a, b, _), (cost, read)) in enumerate(best.items()))[2]
+    out = []
+    while read:
+        read, letter = read
+        out.append(letter)
+    return "".join(reversed(out))
+
+
+def part_words(letters: str, prices: dict[str, float]) -> list[str]:
+    """The words that letters without spaces most likely are; `prices` has -log of each word's share."""
+    cost, first = [0.0], [0]
+    for end in range(1, len(letters) + 1):
+        best = cost[end - 1] + STRAY, end - 1
+        for begin in range(max(0, end - LONGEST), end):
+            price = prices.get(letters[begin:end])
+            if price is not None:
+                best = min(best, (cost[begin] + price, begin))
+        cost.append(best[0])
+        first.append(best[1])
+    out, end = [], len(letters)
+    while end:
+        out.append(letters[first[end]:end])
+        end = first[end]
+    return out[::-1]
 
 
 def cues_of(word: str) -> tuple[str, ...]:
@@ -102,11 +129,11 @@ def cues_of(word: str) -> tuple[str, ...]:
 class Reader:
     """Words of a text as they stand, with the restored form of the disguised ones."""
 
-    def __init__(self, costs: np.ndarray):
-        self.costs = costs
+    def __init__(self, costs: np.ndarray, prices: dict[str, float] | None = None):
+        self.costs, self.prices = costs, prices or {}
 
     def __getstate__(self) -> dict:
-        return {"costs": self.costs}
+        return {"costs": self.costs, "prices": self.prices}
 
     @cached_property
     def nested(self) -> list:
@@ -115,11 +142,18 @@ class Reader:
     def readings(self, token: str) -> list[str]:
         word = token.lstrip(AROUND).rstrip(ENDING)
         hidden = TRIPLED.search(word) if word.isalpha() else DISGUISED.search(word) or TRIPLED.search(word)
-        return [word, restore(word, self.nested)] if hidden and len(word) <= LONGEST else [word]
+        return [word, *self.restored(word)] if hidden else [word]
+
+    def restored(self, word: str) -> list[str]:
+        """The reading as one word, and the words that separators may part."""
+        read = restore(word, self.nested)
+        if not self.prices or not APART.search(word):
+            return [read]
+        return [read, *{w for letters in {read, APART.sub("", word)} for w in part_words(letters, self.prices)}]
 
     def spaced(self, text: str) -> list[str]:
         """Words written letter by letter."""
-        return [restore(m[0].strip(), self.nested) for m in SPACED.finditer(f" {text}") if len(m[0]) <= 2 * LONGEST]
+        return [word for m in SPACED.finditer(f" {text}") for word in self.restored(m[0].strip())]
 
     def words(self, text: str) -> set[str]:
         text = text.lower()
@@ -219,7 +253,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LEARNED_FROM) -
             .groupBy("cue").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")))
     p, n = F.col("toxic") / F.col("n"), F.col("n")
     bound = (p + 2 / n - 2 * F.sqrt(p * (1 - p) / n + 1 / (n * n))) / (1 + 4 / n)  # of two deviations
-    strong = cues.select("cue", bound.alias("strength")).where("strength > 0.3").toPandas()
+    cues = settle(cues.select("cue", "n", bound.alias("strength")))
+    strong = cues.where("strength > 0.3").toPandas()
+    whole = cues.where(F.col("cue").rlike(rf"^\p{{L}}{{1,{LONGEST}}}$"))
+    common = whole.orderBy(F.desc("n"), "cue").limit(VOCABULARY).unionByName(whole.where("strength > 0.3")).toPandas()
+    prices = np.log(max(1, common["n"].sum())) - np.log(common["n"].to_numpy(float))
+    reader = Reader(reader.costs, dict(zip(common["cue"], prices.tolist())))
     model = ToxicityModel(reader, dict(zip(strong["cue"], strong["strength"])), Calibration.none())
     raw = model.score(F.col("text"), calibrated=False)
     model.calibration = fit_calibration(rows.where("checks").select(raw.alias("raw"), "label"))
