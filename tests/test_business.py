@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from compare import assert_same, duck
 from leadlens.operators import customers as U
 from leadlens.operators import segments as S
 from leadlens.operators.components import connected_nodes

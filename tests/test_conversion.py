@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from compare import assert_same, duck
 from leadlens.operators import conversion as C
 from leadlens.plans import conversion as P
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from compare import assert_same, duck
 from leadlens.functions import buckets as B
 from leadlens.functions.categories import clean_booking_type, event_category
 from leadlens.functions.parse import clock_minutes, floor_days, parse_count, parse_number, parse_timestamp

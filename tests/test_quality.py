@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import assert_same, duck
+from compare import assert_same, duck
 from leadlens.plans import quality as Q
 
 CASES = [

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from compare import assert_same, duck
 from leadlens.operators import evaluation as E
 from leadlens.operators import scoring
 from leadlens.plans import scoring as S

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from compare import assert_same, duck
 from leadlens.operators.upsert import upsert_leads
 from leadlens.plans import ingest
 from leadlens.plans.sql_base import BOOKINGS_SQL, LEADS_SQL
