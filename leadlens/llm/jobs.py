@@ -11,6 +11,7 @@ from leadlens.llm.exact import label_repeats
 from leadlens.llm.language_model import score_texts
 from leadlens.llm.mixing import mix_sources
 from leadlens.llm.passages import find_repeats
+from leadlens.llm.phrases import find_collocations
 from leadlens.llm.prefixes import build_trie, graft_openings
 from leadlens.llm.quality import score_quality
 from leadlens.llm.secrets import report_secrets
@@ -68,3 +69,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """Trie of the turns that conversations open with, once up to five turns come from the first of each hundred."""
     return build_trie(graft_openings(read_table(spark, folder, "conversations"), group=100, spread=6))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases whose words belong together, the best of each language."""
+    return find_collocations(read_table(spark, folder, "documents"))
