@@ -10,6 +10,7 @@ from leadlens.llm.decontaminate import benchmark_leaks
 from leadlens.llm.exact import label_repeats
 from leadlens.llm.language_model import score_texts
 from leadlens.llm.mixing import mix_sources
+from leadlens.llm.neighbours import nearest_neighbours
 from leadlens.llm.passages import find_repeats
 from leadlens.llm.phrases import find_collocations
 from leadlens.llm.prefixes import build_trie, graft_openings
@@ -74,3 +75,8 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Phrases whose words belong together, the best of each language."""
     return find_collocations(read_table(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"))
