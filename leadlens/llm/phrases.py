@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,14 +25,26 @@ FAN = 64
 #: Phrases that a hash container holds before it bursts into FAN containers one level down.
 BURST = 1 << 16
 #: Phrases that a task holds before it spills the largest subtrees.
-HELD = 3_000_000
+HELD = 2_000_000
 #: Words that a task knows before it starts over with new ids, words counted at a time, bytes of text read at a time.
 VOCABULARY, STEP, SLICE = 1 << 20, 1 << 19, 1 << 22
 #: A to Z to lower case; marks and line ends to \n, where pieces end; tab to space.
 SIMPLER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
+#: Bits of the filter that tells which pairs of words are frequent: 8 MB, whatever the corpus.
+FILTER = 26
 RUNS = "lang string, head string, tail string, n long"
 
 
+def _hashes(words: Iterable[bytes | str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), "u8", len(words))
+
+
+def _bits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The filter's bit for each pair of word hashes."""
+    mixed = (first ^ (second >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
+    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - FILTER)
+
+
 class Node:
     """A container of phrases and their counts, or, once burst, the root of FAN nodes."""
 
@@ -62,10 +76,14 @@ class Node:
 
 
 class PhraseTrie:
-    """Counts the phrases of one language and gives them away in sorted runs when it holds too many."""
+    """Counts the phrases of one language and gives them away in sorted runs when it holds too many.
+
+    Without a filter it counts words and pairs, with one the triples whose two
+    pairs the filter knows.
+    """
 
-    def __init__(self, lang: str):
-        self.lang = lang
+    def __init__(self, lang: str, pairs: np.ndarray | None):
+        self.lang, self.pairs = lang, pairs
         self.forget()
 
     def forget(self) -> None:
@@ -78,16 +96,22 @@ class PhraseTrie:
             if len(self.ids) > VOCABULARY:
                 yield from self.spill(-1)
             part = pa.array(tokens[at:at + STEP + 2], pa.large_binary()).dictionary_encode()
-            known = np.array([self.ids[word] for word in part.dictionary.to_pylist()], "i8")
+            words, places = part.dictionary.to_pylist(), part.indices.to_numpy()
             ids = np.zeros(len(part) + 2, "i8")
-            ids[:len(part)] = known[part.indices.to_numpy()]
+            ids[:len(part)] = np.array([self.ids[word] for word in words], "i8")[places]
             starts = min(STEP, len(part))
             one, two, three = (ids[i:i + starts] for i in range(3))
-            words, pairs = one > 0, (one > 0) & (two > 0)
+            word, pair = one > 0, (one > 0) & (two > 0)
             codes = (one << 2 * BITS) | (two << BITS)
-            codes = np.concatenate([one[words] << 2 * BITS, codes[pairs], (codes | three)[pairs & (three > 0)]])
-            # The phrase of no words stands for all words.
-            self.root.add(np.append(codes, 0), np.append(np.ones(len(codes), "i8"), words.sum()))
+            if self.pairs is None:
+                # The phrase of no words stands for all words.
+                codes = np.concatenate([one[word] << 2 * BITS, codes[pair], [0]])
+                self.root.add(codes, np.append(np.ones(len(codes) - 1, "i8"), word.sum()))
+            else:
+                hashes = np.append(_hashes(words)[places], np.zeros(2, "u8"))
+                frequent = self.pairs[_bits(hashes[:-1], hashes[1:])]
+                triple = pair & (three > 0) & frequent[:starts] & frequent[1:starts + 1]
+                self.root.add((codes | three)[triple], np.ones(triple.sum(), "i8"))
 
     def spill(self, keep: int) -> Iterator[pa.RecordBatch]:
         """Give away the largest subtrees until no more than `keep` phrases are left; -1 starts over."""
@@ -130,13 +154,13 @@ def _tokens(texts: list[str]) -> list[bytes]:
     return list(filter(None, joined.split(b" ")))
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_runs(batches: Iterator[pa.RecordBatch], pairs: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     tries: dict[str, PhraseTrie] = {}
     for batch in batches:
         rows = batch.to_pandas()
         part = rows["text"].str.len().cumsum() // SLICE
         for (lang, _), texts in rows["text"].groupby([rows["lang"], part]):
-            trie = tries.setdefault(lang, PhraseTrie(lang))
+            trie = tries.setdefault(lang, PhraseTrie(lang, pairs))
             yield from trie.count(_tokens(texts.tolist()))
             if sum(t.root.size() for t in tries.values()) > HELD:
                 yield from max(tries.values(), key=lambda t: t.root.size()).spill(HELD // 8)
@@ -144,17 +168,37 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from trie.spill(-1)
 
 
-def count_phrases(docs: DataFrame) -> DataFrame:
-    """(lang, head, tail, n): how often each phrase of up to three words occurs; the empty one counts all words.
+def count_phrases(docs: DataFrame, pairs: Broadcast | None = None) -> DataFrame:
+    """(lang, head, tail, n): how often each word and pair occurs, the empty phrase counting all words; or, given the
+    frequent pairs, each triple made of such.
 
     Tasks send sorted runs of phrases with their counts; runs meet in the
     partition of their first two words, so a frequent first word is spread out.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole_text().alias("text"))
-    runs = texts.mapInArrow(_count_runs, RUNS).repartition("lang", "head")
+
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_runs(batches, pairs and np.unpackbits(pairs.value, bitorder="little").view(bool))
+
+    runs = texts.mapInArrow(count_runs, RUNS).repartition("lang", "head")
     return runs.groupBy("lang", "head", "tail").agg(F.sum("n").alias("n"))
 
 
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """Packed bits of the pairs (head: both words): a pair whose bit is not set is not among them."""
+
+    def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = batch["head"].str.split(" ")
+            bits = _bits(_hashes(words.str[0]), _hashes(words.str[1])).astype("i8")
+            yield pd.DataFrame({"cell": bits >> 5, "value": 1 << (bits & 31)})
+
+    found = pairs.select("head").mapInPandas(cells, "cell long, value long").groupBy("cell").agg(F.bit_or("value").alias("value"))
+    found, packed = found.toPandas(), np.zeros(1 << FILTER - 5, "<u4")
+    packed[found["cell"]] = found["value"]
+    return packed.view("u1")
+
+
 def _weakest_cuts(counts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each candidate with the cut that binds its parts least: l and r count the parts, score is floor(10^6 a a / (l r))."""
     words = F.split("phrase", " ")
@@ -186,10 +230,14 @@ def find_collocations(docs: DataFrame, least: int = 10, share: int = 50, top: in
     Phrases have two or three words within a piece of text and occur `least`
     times.  One that occurs mostly (`share` percent) inside a longer one is left
     out.  n counts the words of the language; a null language is `und`, a null
-    text is empty, and repeated rows count each.  Counts are exact.
+    text is empty, and repeated rows count each.  Counts are exact: a triple is
+    as frequent as its pairs at most, so only triples of frequent pairs are counted.
     """
-    counts = settle(count_phrases(docs).where((F.col("n") >= least) | (F.col("head") == ""))
-                    .select("lang", F.concat_ws(" ", "head", "tail").alias("phrase"), F.col("n").alias("a")))
+    counts = settle(count_phrases(docs).where((F.col("n") >= least) | (F.col("head") == "")))
+    pairs = docs.sparkSession.sparkContext.broadcast(pair_filter(counts.where(F.contains("head", F.lit(" ")))))
+    triples = settle(count_phrases(docs, pairs).where(F.col("n") >= least))
+    phrase = F.concat_ws(" ", "head", "tail").alias("phrase")
+    counts = counts.unionByName(triples).select("lang", phrase, F.col("n").alias("a"))
     size = F.size(F.split("phrase", " "))
     candidates = counts.where(size > 1)
     words = F.split("phrase", " ")

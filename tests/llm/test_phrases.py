@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 
 from leadlens.llm import phrases
@@ -69,11 +70,12 @@ def test_tasks_that_burst_and_spill_count_the_same(monkeypatch):
     rows = [(rng.choice("ab"), " ".join(f"w{int(rng.paretovariate(0.6)) % 400}" for _ in range(rng.randint(0, 900)))) for _ in range(40)]
     batches = [pa.RecordBatch.from_pylist([{"lang": lang, "text": t} for lang, t in rows[i:i + 7]]) for i in range(0, 40, 7)]
     found = defaultdict(Counter)
-    for run in phrases._count_runs(iter(batches)):
-        in_order = []
-        for row in run.to_pylist():
-            phrase = tuple(filter(None, row["head"].split(" "))) + ((row["tail"],) if row["tail"] else ())
-            found[row["lang"]][phrase] += row["n"]
-            in_order.append(phrase)
-        assert in_order == sorted(in_order)
+    for pairs in (None, np.ones(1 << phrases.FILTER, bool)):
+        for run in phrases._count_runs(iter(batches), pairs):
+            in_order = []
+            for row in run.to_pylist():
+                phrase = tuple(filter(None, row["head"].split(" "))) + ((row["tail"],) if row["tail"] else ())
+                found[row["lang"]][phrase] += row["n"]
+                in_order.append(phrase)
+            assert in_order == sorted(in_order)
     assert {lang: +c for lang, c in found.items()} == {lang: +c for lang, c in plain_counts(rows).items()}
