@@ -76,14 +76,15 @@ def keep_rows(docs: DataFrame, keys: dict[str, Column], keep: DataFrame) -> Data
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Text and 0/1 label of the labelled documents that may be learned from.
+    """The labelled documents that may be learned from, with their 0/1 label.
 
     A quarter of the ids is held out for measuring.  Of repeated labels of a
-    document the larger counts.
+    document the larger counts.  All columns of `docs` may be shuffled, so it
+    should hold no more than is learned from.
     """
     known = labels.where(F.col(label).isNotNull() & (remainder("doc_id", 4) != 2))
     known = known.groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
-    return docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id")
+    return docs.where(remainder("doc_id", 4) != 2).join(known, "doc_id")
 
 
 def sum_cells(parts: DataFrame, size: int) -> np.ndarray:

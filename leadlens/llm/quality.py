@@ -118,8 +118,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, features: int = 160, width:
 
     A third of the rows to learn from sets the calibration, the others the weights.
     """
-    rows = settle(with_labels(docs, labels, "quality")
-                  .select(statistics(F.col("text")).alias("statistics"), "label", remainder("doc_id", 4).alias("fold")))
+    known = docs.select("doc_id", statistics(whole_text()).alias("statistics"))
+    rows = settle(with_labels(known, labels, "quality").select("statistics", "label", remainder("doc_id", 4).alias("fold")))
     fit = rows.where("fold <> 3")
     at = [F.col("statistics")[i] for i in range(len(STATISTICS))]
     moments = fit.agg(F.count("*"), *map(F.avg, at), *map(F.stddev_pop, at)).first()

@@ -235,7 +235,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LEARNED_FROM) -
     def sketch(texts: pd.Series) -> pd.Series:
         return pd.Series([sketch_of(t) for t in texts], dtype="int64")
 
-    rows = settle(with_labels(docs, known.where(share), "toxic")
+    rows = settle(with_labels(docs.select("doc_id", whole_text().alias("text")), known.where(share), "toxic")
                   .select("text", "label", (remainder("doc_id", 4) == 3).alias("checks"), sketch("text").alias("sketch"))
                   .dropDuplicates(["sketch"]))
 
