@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlens.functions.text import email_norm
+from leadlens.operators.ranking import exact_quantiles
+from leadlens.session import materialize
 
 
 def _unpivot_row(row, names, fields, name_col: str = "column_name"):
@@ -82,19 +84,20 @@ def field_completeness(df: DataFrame, fields, affects: dict[str, list[str]]) ->
 
 
 def describe_numeric(df: DataFrame, columns) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per column, in one aggregation."""
+    """Count, mean, sample std, min, exact quartiles and max per column."""
     spark = df.sparkSession
+    df = materialize(df.select(*columns))
+    quartiles = exact_quantiles(df, columns, (0.25, 0.5, 0.75))
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
                  F.max(x).alias(f"{c}__max")]
     row = df.agg(*aggs).first()
     out = []
     for c in columns:
-        q = row[f"{c}__q"] or [None, None, None]
+        q = quartiles[c] or [None, None, None]
         out.append((c, row[f"{c}__count"], row[f"{c}__mean"], row[f"{c}__std"], row[f"{c}__min"],
                     q[0], q[1], q[2], row[f"{c}__max"]))
     schema = ("column_name string, count bigint, mean double, std double, min double, q25 double, "
@@ -122,12 +125,13 @@ def find_duplicates(rows: DataFrame, leads: DataFrame) -> DataFrame:
 
 def iqr_outliers(leads: DataFrame, column: str = "number_of_guests") -> DataFrame:
     x = F.col(column).cast("double")
-    stats = leads.agg(F.count("*").alias("n"), F.count(x).alias("nn"),
-                      F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()
+    leads = materialize(leads.select("box_key", column))
+    stats = leads.agg(F.count("*").alias("n"), F.count(x).alias("nn")).first()
+    quartiles = exact_quantiles(leads, [column], (0.25, 0.75))[column]
     schema = "box_key string, value double, low double, high double"
-    if stats["n"] == 0 or stats["nn"] * 2 < stats["n"] or stats["q"] is None:
+    if stats["nn"] * 2 < stats["n"] or quartiles is None:
         return leads.sparkSession.createDataFrame([], schema)
-    q1, q3 = stats["q"]
+    q1, q3 = quartiles
     low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     return (leads.where((x < low) | (x > high))
             .select("box_key", x.alias("value"), F.lit(low).alias("low"), F.lit(high).alias("high")))

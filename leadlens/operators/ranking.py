@@ -17,12 +17,18 @@ stable results.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.session import materialize
 
 SAMPLES_PER_RANGE = 20
+#: Bins that a range of values is cut into, to see in which of them a rank lies.
+BINS = 512
 
 
 def descending(c: Column | str) -> Column:
@@ -143,6 +149,57 @@ def medians(df: DataFrame, group: str, value: str) -> DataFrame:
             .select(F.col("group").alias(group), (F.col("lower") * 0.5 + F.col("upper") * 0.5).alias("median")))
 
 
+def _ranked_values(df: DataFrame, ranks: dict[tuple[str, int], tuple[float, float]]) -> dict[tuple[str, int], float]:
+    """The value at each (column, rank), ranks counted from 0; given are its column's least and greatest value.
+
+    All ranks are searched at once.  Each pass counts the rows by bin within the
+    range where a rank must lie and goes on with the values of one bin, until that
+    holds a single value.  A few hundred counts a rank reach the driver.
+    """
+    open_ = {key: (low, high, key[1]) for key, (low, high) in ranks.items()}
+    found = {}
+    while True:
+        found |= {key: low for key, (low, high, _) in open_.items() if low == high}
+        open_ = {key: at for key, at in open_.items() if key not in found}
+        if not open_:
+            return found
+        searched = [(column, low, high) for (column, _), (low, high, _) in open_.items()]
+
+        def count(batches: Iterator[pd.DataFrame], searched=searched) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for i, (column, low, high) in enumerate(searched):
+                    values = batch[column].to_numpy("f8")
+                    values = values[(values >= low) & (values <= high)]
+                    # The greatest value has a bin of its own, so every pass narrows the range.
+                    bins = np.searchsorted(np.linspace(low, high, BINS + 1), values, side="right")
+                    counts = pd.Series(values).groupby(bins).agg(["size", "min", "max"]).reset_index()
+                    yield counts.set_axis(["bin", "n", "low", "high"], axis=1).assign(search=i)
+
+        counts = (df.mapInPandas(count, "search int, bin int, n long, low double, high double").groupBy("search", "bin")
+                  .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).toPandas())
+        for (key, (_, _, rank)), (_, bins) in zip(list(open_.items()), counts.sort_values(["search", "bin"]).groupby("search")):
+            upto = bins["n"].cumsum().to_numpy()
+            at = int(np.searchsorted(upto, rank, side="right"))
+            open_[key] = (bins["low"].iloc[at], bins["high"].iloc[at], rank - int(upto[at] - bins["n"].iloc[at]))
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float] | None]:
+    """For each numeric column its quantiles, interpolated between neighbouring ranks; None if it has no values.
+
+    Nulls and NaN don't count.  No task or driver holds the values of a column.
+    """
+    number = lambda c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+    values = materialize(df.select(*(number(c).alias(c) for c in columns)))
+    sizes = values.agg(*(f(c).alias(f"{name}_{c}") for c in columns for name, f in (("n", F.count), ("low", F.min), ("high", F.max)))).first()
+    places = {c: [share * (sizes[f"n_{c}"] - 1) for share in shares] for c in columns if sizes[f"n_{c}"]}
+    ranks = {(c, rank): (sizes[f"low_{c}"], sizes[f"high_{c}"]) for c, ps in places.items()
+             for p in ps for rank in (int(np.floor(p)), int(np.ceil(p)))}
+    at = _ranked_values(values, ranks)
+    between = lambda c, p: at[c, int(np.ceil(p))] if p == int(p) else (
+        (np.ceil(p) - p) * at[c, int(np.floor(p))] + (p - np.floor(p)) * at[c, int(np.ceil(p))])
+    return {c: [float(between(c, p)) for p in places[c]] if c in places else None for c in columns}
+
+
 def consecutive_pairs(df: DataFrame, key: str, order_cols, value: str) -> DataFrame:
     """For each key, pairs (previous value, value) of consecutive rows in order.
 

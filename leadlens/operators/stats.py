@@ -1,30 +1,66 @@
 """Correlations, least-squares trend lines and approximate sketches.
 
-Correlations use guarded ``covar_samp`` and ``stddev_samp`` (numerically
-stable, and NULL instead of an error on a constant column) over the rows where
-both columns are present (pairwise deletion), aggregated per column pair.
+Correlations come from matrix products that each partition forms over its rows,
+with zeros and a mask where values are missing, so every pair of columns uses the
+rows in which both are present.  Values are taken from their column's mean first,
+which keeps the products exact enough.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.session import materialize
+
+#: Below this share of a column's squares, a variance is rounding: the values are constant.
+ROUNDING = 1e-12
+
 
 def pair_stats(df: DataFrame, pairs) -> dict:
-    """(count, covar_samp, stddev_samp x, stddev_samp y) per column pair over rows where both are present.
+    """(count, covariance, deviation of x, deviation of y) per column pair (x, y) over rows where both are present.
 
-    Each row is expanded into one (a, b, x, y) row per pair and aggregated by
-    pair: a handful of compiled aggregates, combined map-side, whatever the
-    number of pairs.
+    Sample statistics; None where fewer than two rows are left.  Only sums, four a
+    column pair, reach the driver.
     """
-    arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                             F.col(b).cast("double").alias("y")) for a, b in pairs])
-    long = (df.select(F.explode(arr).alias("p")).select("p.*")
-            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    rows = long.groupBy("a", "b").agg(F.count("*").alias("n"), F.covar_samp("x", "y").alias("cov"),
-                                      F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy")).collect()
-    return {(r["a"], r["b"]): (r["n"], r["cov"], r["sx"], r["sy"]) for r in rows}
+    columns = sorted({c for pair in pairs for c in pair})
+    size = len(columns)
+    values = materialize(df.select(*(F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns))))
+    means = np.array([m or 0.0 for m in values.agg(*(F.avg(c) for c in values.columns)).first()])
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((4, size, size))
+        for batch in batches:
+            x = batch.to_numpy("f8") - means
+            known = ~np.isnan(x)
+            x, known = np.where(known, x, 0.0), known.astype("f8")
+            total += [known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x]
+        yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
+
+    cells = values.mapInPandas(products, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+    total = np.zeros(4 * size * size)
+    total[cells["cell"].to_numpy("i8")] = cells["value"]
+    n, sums, squares, both = total.reshape(4, size, size)
+
+    def deviation(i: int, j: int) -> float:
+        """Of column i where column j is present."""
+        left = squares[i, j] - sums[i, j] ** 2 / n[i, j]
+        return float(np.sqrt(left / (n[i, j] - 1))) if left > ROUNDING * squares[i, j] else 0.0
+
+    stats, at = {}, {c: i for i, c in enumerate(columns)}
+    for a, b in pairs:
+        i, j = at[a], at[b]
+        count = int(n[i, j])
+        if count < 2:
+            stats[a, b] = (count, None, None, None)
+        else:
+            covariance = (both[i, j] - sums[i, j] * sums[j, i] / count) / (count - 1)
+            stats[a, b] = (count, float(covariance), deviation(i, j), deviation(j, i))
+    return stats
 
 
 def _r(stat):

@@ -55,13 +55,20 @@ def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{version}"
 
 
-def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Write ``df`` as a new version and return the version name."""
+def write_version(df: DataFrame, root: str, version: str | None = None, parts_by: str | None = None) -> str:
+    """Write ``df`` as a new version, in one folder per value of ``parts_by`` if given; return the version name."""
     version = version or new_version()
-    df.write.mode("errorifexists").parquet(version_path(root, version))
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(parts_by) if parts_by else writer).parquet(version_path(root, version))
     return version
 
 
+def part_paths(spark: SparkSession, root: str, version: str) -> dict[str, str]:
+    """Folders of a version that was written in parts, by name (``column=value``)."""
+    fs, p = _fs(spark, version_path(root, version))
+    return {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory() and "=" in s.getPath().getName()}
+
+
 def read_version(spark: SparkSession, root: str, version: str | None = None) -> DataFrame | None:
     """Read one version (default: the latest); None when the table has none."""
     if version is None:

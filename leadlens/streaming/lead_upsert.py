@@ -6,14 +6,15 @@ associative, commutative and idempotent, so the final state does not depend on
 batch sizes, on the order files arrive in, on copies delivered twice, or on a
 batch being replayed after a restart.
 
-A batch writes only its own reduced rows as an immutable delta version (cost
-proportional to the batch, not the table).  Every ``compact_every`` batches a
-compaction merges the previous compacted state with the deltas since and
-writes a new compacted version.  The published leads table is the latest
-compacted state merged with the later deltas, without the ordering columns;
-since the merge is idempotent, a delta that is also inside a compaction does
-no harm.  A replayed batch whose versions already exist is skipped, and
-Spark's checkpoint records which input files each batch consumed.
+The state lies in buckets by a hash of the key.  A batch writes only its own
+reduced rows as an immutable delta version (cost proportional to the batch, not
+the table).  Every ``compact_every`` batches a compaction merges the deltas since
+the previous one into the buckets that they touch and writes these buckets anew;
+the newest version of every other bucket stays valid.  The published leads table
+is the newest version of each bucket merged with the later deltas, without the
+ordering columns; since the merge is idempotent, a delta that is also inside a
+compaction does no harm.  A replayed batch whose versions already exist is
+skipped, and Spark's checkpoint records which input files each batch consumed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators.upsert import (ARRIVAL, LEAD_EXPORT_COLUMNS, LEAD_FIELDS, LEAD_KEY_PREFIXES, typed,
@@ -29,6 +30,7 @@ from leadlens.operators.upsert import (ARRIVAL, LEAD_EXPORT_COLUMNS, LEAD_FIELDS
 from leadlens.sources import store
 
 ORDER = "__o"
+BUCKETS = 64
 
 
 def _batch_state(rows: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def _batch_state(rows: DataFrame) -> DataFrame:
     order = F.struct(*[F.col(a) for a in ARRIVAL])
     aggs = [F.max(F.when(F.col(c).isNotNull(), F.struct(order.alias("o"), F.col(c).alias("v")))).alias(c + ORDER)
             for c, _ in LEAD_FIELDS]
-    return t.groupBy(F.col("key").alias("box_key")).agg(*aggs, F.max("loaded_at").alias("last_loaded_at"))
+    state = t.groupBy(F.col("key").alias("box_key")).agg(*aggs, F.max("loaded_at").alias("last_loaded_at"))
+    return state.withColumn("bucket", F.pmod(F.xxhash64("box_key"), F.lit(BUCKETS)).cast("int"))
 
 
 def merge_all(parts: list[DataFrame]) -> DataFrame:
@@ -46,12 +49,8 @@ def merge_all(parts: list[DataFrame]) -> DataFrame:
     both = parts[0]
     for p in parts[1:]:
         both = both.unionByName(p)
-    return both.groupBy("box_key").agg(*[F.max(c + ORDER).alias(c + ORDER) for c, _ in LEAD_FIELDS],
-                                       F.max("last_loaded_at").alias("last_loaded_at"))
-
-
-def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    return merge_all([a, b])
+    return both.repartition("bucket").groupBy("bucket", "box_key").agg(
+        *[F.max(c + ORDER).alias(c + ORDER) for c, _ in LEAD_FIELDS], F.max("last_loaded_at").alias("last_loaded_at"))
 
 
 def published(state: DataFrame) -> DataFrame:
@@ -70,36 +69,47 @@ def _batch_id(version: str) -> int:
     return int(version[1:13])
 
 
-def _write_once(df_of, root: str, batch_id: int) -> None:
+def _write_once(df_of, spark: SparkSession, root: str, batch_id: int, parts_by: str | None = None) -> None:
     """Write a batch's version unless it was committed before.
 
     Every attempt has a folder of its own, so one that was stopped half-way
     doesn't stand in the way of the next.
     """
-    df = df_of()
-    if all(_batch_id(v) != batch_id for v in store.versions(df.sparkSession, root)):
-        store.write_version(df, root, f"{_version(batch_id)}-{uuid.uuid4().hex[:8]}")
+    if all(_batch_id(v) != batch_id for v in store.versions(spark, root)):
+        store.write_version(df_of(), root, f"{_version(batch_id)}-{uuid.uuid4().hex[:8]}", parts_by)
+
 
+def current_state(spark: SparkSession, state_root: str, upto: int | None = None, touched_only: bool = False) -> DataFrame | None:
+    """The newest version of each bucket merged with the deltas after the last compaction.
 
-def current_state(spark: SparkSession, state_root: str, upto: int | None = None) -> DataFrame | None:
-    """Latest compacted state merged with the deltas after it (optionally only batches <= upto)."""
-    compacted = [v for v in store.versions(spark, f"{state_root}/compacted") if upto is None or _batch_id(v) <= upto]
+    `upto` leaves later batches out; `touched_only` leaves out the buckets that
+    those deltas don't change.
+    """
+    root, within = f"{state_root}/compacted", lambda v: upto is None or _batch_id(v) <= upto
+    compacted = [v for v in store.versions(spark, root) if within(v)]
     base_id = _batch_id(compacted[-1]) if compacted else -1
-    deltas = [v for v in store.versions(spark, f"{state_root}/deltas")
-              if _batch_id(v) > base_id and (upto is None or _batch_id(v) <= upto)]
-    parts = ([store.read_version(spark, f"{state_root}/compacted", compacted[-1])] if compacted else [])
-    parts += [store.read_version(spark, f"{state_root}/deltas", v) for v in deltas]
-    if not parts:
-        return None
-    return parts[0] if len(parts) == 1 else merge_all(parts)
+    parts = [store.read_version(spark, f"{state_root}/deltas", v)
+             for v in store.versions(spark, f"{state_root}/deltas") if _batch_id(v) > base_id and within(v)]
+    touched, seen = None, set()
+    if touched_only:
+        touched = {f"bucket={r[0]}" for part in parts for r in part.select("bucket").distinct().collect()}
+    for version in reversed(compacted):
+        paths = store.part_paths(spark, root, version)
+        newest = paths.keys() - seen
+        chosen = sorted(paths[name] for name in (newest if touched is None else newest & touched))
+        if chosen:
+            parts.append(spark.read.option("basePath", store.version_path(root, version)).parquet(*chosen))
+        seen |= newest
+    return merge_all(parts) if parts else None
 
 
 def make_batch_writer(state_root: str, compact_every: int = COMPACT_EVERY):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write_once(lambda: _batch_state(batch), f"{state_root}/deltas", batch_id)
+        _write_once(lambda: _batch_state(batch), spark, f"{state_root}/deltas", batch_id)
         if (batch_id + 1) % compact_every == 0:
-            _write_once(lambda: current_state(spark, state_root, batch_id), f"{state_root}/compacted", batch_id)
+            _write_once(lambda: current_state(spark, state_root, batch_id, touched_only=True), spark,
+                        f"{state_root}/compacted", batch_id, parts_by="bucket")
     return write_batch
 
 
@@ -130,12 +140,8 @@ def latest(spark: SparkSession, root: str) -> DataFrame:
 
 # Folder layout of the stream's state; part of the stream's folder name so that a
 # checkpoint is never resumed against a state written in another layout.
-LAYOUT = "deltas-v1"
+LAYOUT = f"buckets-{BUCKETS}"
 
 
 def stream_root(base: str, source: str) -> str:
     return f"{base}/{hashlib.sha1(f'{source}|{LAYOUT}'.encode()).hexdigest()[:12]}"
-
-
-def order_column(c: str) -> Column:
-    return F.col(c + ORDER)

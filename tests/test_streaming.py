@@ -45,6 +45,21 @@ def test_stream_lead_upsert_equals_batch(spark, odd):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_compaction_rewrites_only_touched_buckets(spark, odd):
+    rows = spark.read.parquet(f"{odd}/lead_rows.parquet").where("box_key IS NOT NULL")
+    root = tempfile.mkdtemp(prefix="leadlens-buckets-")
+    writer = lead_upsert.make_batch_writer(f"{root}/state", compact_every=2)
+    one_key = rows.where(F.col("box_key") == rows.agg(F.max("box_key")).first()[0])
+    none = rows.where("false")
+    for batch_id, batch in enumerate([rows, none, one_key, none, none, none, one_key]):
+        writer(batch, batch_id)
+    store, folder = lead_upsert.store, f"{root}/state/compacted"
+    full, small, nothing = [len(store.part_paths(spark, folder, v)) for v in store.versions(spark, folder)]
+    assert full > 10 and (small, nothing) == (1, 0)
+    got, want = lead_upsert.latest(spark, root), upsert_leads(rows)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_stream_score_requests_equals_batch(spark, odd):
     reqs = spark.read.parquet(f"{odd}/score_requests.parquet")
     work = tempfile.mkdtemp(prefix="leadlens-reqs-")
