@@ -208,7 +208,10 @@ def top_categories(report: DataFrame, dimension: str = "state", metric: str = "r
 
 
 def top_n_with_other(decided: DataFrame, column: str = "referral_source", n: int = 5) -> DataFrame:
-    """The n largest categories, the rest folded into one 'Other' row from summed counts."""
+    """The n largest categories, the rest folded into one 'Other' row from summed counts.
+
+    A category of that name among the largest joins this row.
+    """
     counts = (decided.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("category"))
               .agg(F.count("*").alias("total"), won_count().alias("won")))
     top = counts.orderBy(F.col("total").desc(), F.col("category").asc()).limit(n)
@@ -216,7 +219,8 @@ def top_n_with_other(decided: DataFrame, column: str = "referral_source", n: int
             .agg(F.sum("total").alias("total"), F.sum("won").alias("won"))
             .where(F.col("total") > 0)
             .select(F.lit("Other").alias("category"), "total", "won"))
-    return top.unionByName(rest).withColumn("rate", rate())
+    rows = top.unionByName(rest).groupBy("category").agg(F.sum("total").alias("total"), F.sum("won").alias("won"))
+    return rows.withColumn("rate", rate())
 
 
 def compare_periods(decided: DataFrame, start_date: _dt.date, end_date: _dt.date) -> DataFrame:

@@ -62,13 +62,18 @@ def latest_booking_per(bookings: DataFrame, contact: str) -> DataFrame:
             .agg(F.max_by("box_key", F.struct("last_loaded_at", "box_key")).alias(f"{contact}_booking")))
 
 
+def _or_own(contact: str):
+    """The contact, or a text that no contact equals and each row has for itself: rows without one would all meet otherwise."""
+    return F.coalesce(F.col(contact), F.concat(F.lit("\0"), F.col("box_key")))
+
+
 def match_contacts(leads: DataFrame, bookings: DataFrame) -> DataFrame:
     """Link each lead to a booking by key, else email, else 10-digit phone."""
     b = _contact_cols(bookings)
     by_key = b.select(F.col("box_key"), F.col("box_key").alias("_key_booking"))
     by_email = latest_booking_per(b, "_email")
     by_phone = latest_booking_per(b, "_phone")
-    l = _contact_cols(leads).select("box_key", "_email", "_phone")
+    l = _contact_cols(leads).select("box_key", _or_own("_email").alias("_email"), _or_own("_phone").alias("_phone"))
     j = (l.join(by_key, "box_key", "left")
          .join(by_email, "_email", "left")
          .join(by_phone, "_phone", "left"))
@@ -94,6 +99,7 @@ def reconcile_bookings(bookings: DataFrame, leads: DataFrame) -> DataFrame:
     phones = l.where(F.col("_phone").isNotNull()).select(F.col("_phone").alias("_p")).distinct() \
         .withColumn("_by_phone", F.lit(True))
     b = _contact_cols(bookings)
+    b = b.withColumn("_email", _or_own("_email")).withColumn("_phone", _or_own("_phone"))
     j = (b.join(keys, b["box_key"] == keys["_k"], "left")
          .join(emails, b["_email"] == emails["_e"], "left")
          .join(phones, b["_phone"] == phones["_p"], "left"))

@@ -131,7 +131,8 @@ def impute_from_observed(leads: DataFrame, column: str = "referral_source", seed
 
     The observed values get a dense index 0..n-1 (see ``dense_index``), each lead
     with a missing value picks ``pmod(xxhash64(box_key, seed), n)`` and an
-    equi-join on that index brings the value.
+    equi-join on that index brings the value.  Other leads get numbers below zero,
+    which no value has, so that they don't all meet in the partition of nulls.
     """
     from leadlens.operators.ranking import dense_index
 
@@ -144,7 +145,8 @@ def impute_from_observed(leads: DataFrame, column: str = "referral_source", seed
     if n < min_values:
         return leads.withColumn(flag, F.lit(False))
     missing = c.isNull() | ~present
-    pick = F.when(missing, F.pmod(F.xxhash64(F.col("box_key"), F.lit(seed)), F.lit(n)))
+    pick = F.when(missing, F.pmod(F.xxhash64(F.col("box_key"), F.lit(seed)), F.lit(n))).otherwise(
+        F.lit(-1) - F.pmod(F.xxhash64(F.col("box_key"), F.lit(seed)), F.lit(1 << 20)))
     joined = leads.withColumn("_idx", pick).join(indexed, "_idx", "left")
     return (joined.withColumn(column, F.when(missing, F.col("_value")).otherwise(c))
             .withColumn(flag, missing)
