@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from leadlens.operators import conversion, joins, prepare, quality, scoring
+from leadlens.plans.io import merge_into
 
 LEADS = ("box_key string, inquiry_date timestamp_ntz, outcome int, state string, data_quality string, "
          "data_completeness_score double")
@@ -68,3 +69,18 @@ def test_contributions_add_up_to_the_score(spark):
     assert row.score == pytest.approx(sum(parts.values()))
     assert [p.contribution for p in row.top_positive] == sorted((v for v in parts.values() if v > 0), reverse=True)[:3]
     assert [p.contribution for p in row.top_negative] == sorted(v for v in parts.values() if v < 0)[:3]
+
+
+def test_a_late_file_fills_gaps_only(spark):
+    schema = "box_key string, city string, state string, last_loaded_at timestamp_ntz"
+    march, april = dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)
+    old = spark.createDataFrame([("a", "Austin", None, march), ("b", "Old", "Ohio", march)], schema)
+    new = spark.createDataFrame([("a", "Dallas", None, april), ("c", "Reno", "Nevada", april)], schema)
+    fields = [("city", None), ("state", None)]
+    first = merge_into(old, new, fields)
+    late = merge_into(new, old, fields)
+    want = {("a", "Dallas", None, april), ("b", "Old", "Ohio", march), ("c", "Reno", "Nevada", april)}
+    for merged in (first, late, merge_into(late.drop("change"), old, fields)):
+        assert {tuple(r) for r in merged.drop("change").collect()} == want
+    gap = spark.createDataFrame([("a", "Austin", "Texas", march)], schema)
+    assert tuple(merge_into(new, gap, fields).where("box_key = 'a'").first())[:3] == ("a", "Dallas", "Texas")
