@@ -78,6 +78,11 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1,
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
-    """The mixed corpus itself: each document as often as it was taken, numbered by `copy`."""
-    taken = mixed.where("copies > 0")
-    return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    """The mixed corpus itself: each document as often as it was taken, numbered by `copy`.
+
+    If documents have a column of that name, the number's name gets underscores in front.
+    """
+    taken, name = mixed.where("copies > 0"), "copy"
+    while name in {column.lower() for column in taken.select("row.*").columns}:
+        name = f"_{name}"
+    return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(name))
