@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +29,10 @@ LEAST_WORDS = 5
 CHUNK = 1 << 18
 #: Bits for each key in the filter that tasks get, and its bound: 64 MB.
 BITS_PER_KEY, MOST_BITS = 64, 1 << 29
+#: Keys that a filter of that size tells apart well; more are looked up in several passes.
+MOST_KEYS = MOST_BITS // 8
+#: Bytes of the filter that one task puts together.
+PAGE = 1 << 13
 APART = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 #: Characters of scripts without spaces between words (Thai to Khmer, kana, Han), each taken for a word, and their marks.
 UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
@@ -53,8 +58,8 @@ class Sampling:
         return [0, *sorted(rng.choice(np.arange(2, self.steps, self.gap), 3, replace=False).tolist())]
 
 
-#: For items of twelve words and more, and for shorter ones.
-LONG, SHORT = Sampling(4, 18, 6, 12, 3), Sampling(1, 6, 4, LEAST_WORDS, 1)
+#: For items of 17 words and more, and for shorter ones, in which few words in a row stay free of edits.
+LONG, SHORT = Sampling(4, 18, 6, 17, 3), Sampling(1, 6, 4, LEAST_WORDS, 1)
 
 
 def to_words(text: str) -> list[bytes]:
@@ -121,18 +126,29 @@ def _item_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"key": np.unique(np.concatenate(keys)).view("i8"), "item": item})
 
 
+def _pages(rows: pd.DataFrame) -> pd.DataFrame:
+    page = np.zeros(PAGE, "u1")
+    page[rows["at"].to_numpy("i8") % PAGE] = rows["value"].to_numpy("u1")
+    return pd.DataFrame({"page": rows["page"].iloc[:1], "octets": [page.tobytes()]})
+
+
 class KeyFilter:
-    """A Bloom filter over the items' keys: bounded, and passes every key that is there."""
+    """A Bloom filter over the items' keys: bounded, and passes every key that is there.
+
+    Tasks put its pages together, so the driver gets one row a page.
+    """
 
     def __init__(self, keys: DataFrame, count: int):
-        self.size = 1 << int(min(max(BITS_PER_KEY * count, 1 << 16), MOST_BITS) - 1).bit_length()
+        self.size = 1 << int(min(max(BITS_PER_KEY * count, 8 * PAGE), MOST_BITS) - 1).bit_length()
         probe = F.explode(F.array(*(F.shiftrightunsigned("key", 11 * i).bitwiseAND(F.lit(self.size - 1))
                                     for i in range(3)))).alias("bit")
         octets = (keys.select(probe).groupBy(F.shiftright("bit", 3).alias("at"))
                   .agg(F.bit_or(F.expr("shiftleft(1, cast(bit & 7 as int))")).alias("value")))
-        got = octets.toPandas()
+        pages = (octets.withColumn("page", F.floor(F.col("at") / PAGE)).groupBy("page")
+                 .applyInPandas(_pages, "page long, octets binary"))
         self.octets = np.zeros(self.size // 8, "u1")
-        self.octets[got["at"].to_numpy("i8")] = got["value"].to_numpy("u1")
+        for page, content in pages.toLocalIterator():
+            self.octets[page * PAGE:(page + 1) * PAGE] = np.frombuffer(content, "u1")
 
     def passed(self, keys: np.ndarray) -> np.ndarray:
         """Positions of the keys that may be there."""
@@ -240,11 +256,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.2) -> DataFra
     kinds = [LONG, SHORT] if (shortest or 0) < LONG.least else [LONG]
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), row_mark().alias("mark"),
                        whole_text().alias("text"))
-    regions = settle(rows.mapInPandas(find_regions(KeyFilter(keys, keys.count()), kinds, sizes, reach),
-                                      "id long, mark long, first long, passage string, keys array<long>"))
-    hits = regions.select("mark", "first", F.explode("keys").alias("key")).join(keys, "key")
-    pairs = hits.select("mark", "first", "item").distinct()
-    found = (pairs.join(regions.drop("keys").distinct(), ["mark", "first"]).join(items, "item")
+    count = keys.count()
+    passes = max(1, -(-count // MOST_KEYS))
+    lots = [keys.where(F.pmod("key", F.lit(passes)) == i) for i in range(passes)]
+    regions = settle(reduce(DataFrame.unionByName, (
+        rows.mapInPandas(find_regions(KeyFilter(lot, count // passes), kinds, sizes, reach),
+                         "id long, mark long, first long, passage string, keys array<long>") for lot in lots)))
+    hits = regions.select("mark", "first", F.length("passage").alias("length"), F.explode("keys").alias("key")).join(keys, "key")
+    pairs = hits.select("mark", "first", "length", "item").distinct()
+    stretches = regions.drop("keys").withColumn("length", F.length("passage")).distinct()
+    found = (pairs.join(stretches, ["mark", "first", "length"]).join(items, "item")
              .mapInPandas(_verify(share), "id long, mark long, item long, item_id long, edits long, item_words long, end_word long"))
     best = F.min(F.struct("edits", "end_word", "item_words")).alias("best")
     nameless = F.when(F.col("item_id") == NO_ID, F.col("item")).alias("nameless")
