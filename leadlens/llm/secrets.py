@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as kinds
@@ -16,6 +17,8 @@ from leadlens.llm.corpus import settle, whole_text
 OPEN = "\0"
 #: Spellings of a pattern that are told apart; beyond that a part counts as open.
 MOST_SPELLINGS = 64
+#: Matches whose places are summed up at a time.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -72,29 +75,48 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
     return [] if frozenset() in least else sorted(least, key=sorted)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once, also where lambdas read it again and again."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running_sums(sizes: Column) -> Column:
+    """Sum of each element of an array of longs and all before it.
+
+    Sums are formed within blocks and then over the blocks, as appending to an array copies it.
+    """
+    zero = F.lit(0).cast("long")
+    add = lambda done, size: F.concat(done, F.array(F.element_at(done, -1) + size))
+    first = F.sequence(F.lit(1), F.greatest(F.size(sizes), F.lit(1)), F.lit(BLOCK))
+    total = lambda block: F.aggregate(block, zero, lambda a, b: a + b)
+    before = lambda blocks: F.slice(F.aggregate(F.transform(blocks, total), F.array(zero), add), F.lit(1), F.size(blocks))
+    within = lambda block, start: F.slice(F.aggregate(block, F.array(start), add), F.lit(2), F.size(block))
+    return let(F.transform(first, lambda at: F.slice(sizes, at, BLOCK)),
+               lambda blocks: F.flatten(F.zip_with(blocks, before(blocks), within)))
+
+
 def find_spans(text: Column, rule: Rule, order: int) -> Column:
     """All matches as structs (start, order, end, kind) in code points, from left to right, without overlap.
 
     The pieces between the matches and the matches themselves add up to the text, which gives the positions.
     """
-    found = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("match"))
-    span = lambda start, end: F.struct(start.cast("long").alias("start"), F.lit(order).alias("order"),
-                                       end.cast("long").alias("end"), F.lit(rule.kind).alias("kind"))
-    zero = F.lit(0).cast("long")
-    begin = F.struct(zero.alias("at"), F.slice(F.array(span(zero, zero)), 1, 0).alias("spans"))
+    long = lambda match: F.length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.least
+
+    def spans(matches: Column) -> Column:
+        sizes = F.zip_with(F.split(text, rule.pattern, -1), matches,
+                           lambda gap, match: (F.length(gap) + F.coalesce(F.length(match), F.lit(0))).cast("long"))
+        found = F.filter(F.arrays_zip(matches.alias("match"), let(sizes, running_sums).alias("end")),
+                         lambda m: m["match"].isNotNull() & (long(m["match"]) if rule.least else F.lit(True)))
+        return F.transform(found, lambda m: F.struct((m["end"] - F.length(m["match"])).alias("start"), F.lit(order).alias("order"),
+                                                     m["end"].alias("end"), F.lit(rule.kind).alias("kind")))
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        valid = part["match"].isNotNull()
-        if rule.least:
-            valid &= F.length(F.regexp_extract(part["match"], rule.pattern, rule.group)) >= rule.least
-        return F.struct(end.alias("at"), F.when(valid, F.concat(done["spans"], F.array(span(start, end))))
-                        .otherwise(done["spans"]).alias("spans"))
+    matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    return F.when(text.rlike(rule.pattern), let(matches, spans)).otherwise(no_spans())
 
-    spans = F.aggregate(found, begin, step, lambda done: done["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(begin["spans"])
+
+def no_spans() -> Column:
+    zero = F.lit(0).cast("long")
+    return F.slice(F.array(F.struct(zero.alias("start"), F.lit(0).alias("order"), zero.alias("end"), F.lit("").alias("kind"))), 1, 0)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -119,8 +141,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
               for kind, query in queries.items() if query]
     candidates = settle(have.select("mark", F.array_compact(F.array(*chosen)).alias("kinds")).where(F.size("kinds") > 0))
 
-    none = F.slice(F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).alias("order"),
-                                    F.lit(0).cast("long").alias("end"), F.lit("").alias("kind"))), 1, 0)
+    none = no_spans()
     searched = [F.when(F.array_contains("kinds", rule.kind), find_spans(F.col("text"), rule, order[rule.kind])).otherwise(none)
                 for rule in rules if queries[rule.kind]]
     verified = (rows.select("mark", "text").join(candidates, "mark").select("mark", F.concat(none, *searched).alias("indexed"))
