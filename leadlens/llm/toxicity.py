@@ -220,7 +220,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LEARNED_FROM) -
     """Learn the letter model from all documents, and cues from about `most` labelled ones that aren't held out.
 
     Near copies count once, else all words of a copied text would pass for
-    cues.  A cue's strength is the lower bound of the toxic share among the
+    cues; a hash chooses the one, so that reruns agree.  A cue's strength is the lower bound of the toxic share among the
     documents that have it.  Another part of the labelled rows sets the
     calibration.  None if nothing is labelled.
     """
@@ -236,8 +236,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LEARNED_FROM) -
         return pd.Series([sketch_of(t) for t in texts], dtype="int64")
 
     rows = settle(with_labels(docs.select("doc_id", whole_text().alias("text")), known.where(share), "toxic")
-                  .select("text", "label", (remainder("doc_id", 4) == 3).alias("checks"), sketch("text").alias("sketch"))
-                  .dropDuplicates(["sketch"]))
+                  .select(F.struct(F.xxhash64("text", "doc_id"), "label", (remainder("doc_id", 4) == 3).alias("checks"), "text")
+                          .alias("row"), sketch("text").alias("sketch"))
+                  .groupBy("sketch").agg(F.min("row").alias("row")).select("row.text", "row.label", "row.checks"))
 
     def count_cues(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         every, toxic = Counter(), Counter()
