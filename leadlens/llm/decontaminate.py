@@ -58,8 +58,8 @@ class Sampling:
         return [0, *sorted(rng.choice(np.arange(2, self.steps, self.gap), 3, replace=False).tolist())]
 
 
-#: For items of 17 words and more, and for shorter ones, in which few words in a row stay free of edits.
-LONG, SHORT = Sampling(4, 18, 6, 17, 3), Sampling(1, 6, 4, LEAST_WORDS, 1)
+#: By the words that an item has at least.  The shorter it is, the fewer words in a row stay free of edits.
+LONG, MEDIUM, SHORT = KINDS = Sampling(4, 18, 6, 17, 3), Sampling(2, 14, 6, 12, 3), Sampling(1, 6, 4, LEAST_WORDS, 1)
 
 
 def to_words(text: str) -> list[bytes]:
@@ -120,7 +120,7 @@ def _item_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 keys = [sequence_keys(_hashes(words), len(words))]
             else:
                 hashes = np.append(_hashes(words), np.uint64(0))
-                how = LONG if len(words) >= LONG.least else SHORT
+                how = next(kind for kind in KINDS if len(words) >= kind.least)
                 starts = np.arange(len(words), dtype=np.int32)
                 keys = [key[at < len(words)] for key, at in window_keys(hashes, starts, how)]
             yield pd.DataFrame({"key": np.unique(np.concatenate(keys)).view("i8"), "item": item})
@@ -253,7 +253,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = 0.2) -> DataFra
     longest, shortest, sizes = items.agg(F.max(size), F.min(F.when(size >= LEAST_WORDS, size)),
                                          F.collect_set(F.when(size < LEAST_WORDS, size))).first()
     reach = int((longest or 0) * (1 + share)) + LONG.steps
-    kinds = [LONG, SHORT] if (shortest or 0) < LONG.least else [LONG]
+    kinds = [LONG, *(kind for kind, longer in ((MEDIUM, LONG), (SHORT, MEDIUM)) if (shortest or 0) < longer.least)]
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), row_mark().alias("mark"),
                        whole_text().alias("text"))
     count = keys.count()
