@@ -2,10 +2,12 @@
 
 Words belong to classes: each of the most frequent words is a class of its own,
 the others share classes by their last letters.  The model gives the
-probability of a word's class from the two classes before it; within a shared
-class, words have the probability of their smoothed counts.  A product of
-matrices gives the scores of all classes after all pairs of classes, so every
-probability is normalised exactly.
+probability of a word's class from the two classes before it, and that of a
+word within a shared class from the class before it: words that are frequent
+enough have vectors of their own there, the others weigh as their counts.
+Products of matrices give the scores of all classes after all pairs of classes,
+and of all words of a class after each class, so every probability is
+normalised exactly.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ OWN_CLASSES, SHARED_CLASSES = 192, 64
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 #: Words whose counts every task gets; the counts of the others are joined.
 FREQUENT_WORDS = 200_000
+#: Words of shared classes that occur this often have vectors of their own.
+LEARNED_FROM = 10
 #: Distinct words that a task counts before it hands them on.
 COUNTED = 500_000
 
@@ -83,7 +87,9 @@ class Vocabulary:
         self.class_of = np.where(own, np.arange(len(words)), [self.shared_class(w) for w in words]).astype("u1")
         logs = np.log10(self.words["n"].to_numpy(float) + 1)
         self.base = logs - self.base_size
-        self.within = np.where(own, 0.0, logs - self.shared_size[np.maximum(self.class_of.astype(int) - OWN_CLASSES, 0)])
+        self.within = np.where(own, 0.0, logs)
+        learned = ~own & (self.words["n"].to_numpy() >= LEARNED_FROM)
+        self.vector_of = np.where(learned, np.arange(len(words)) - OWN_CLASSES + 1, 0).astype("u4")  # 0: none of its own
 
     @staticmethod
     def shared_class(word: bytes) -> int:
@@ -118,18 +124,18 @@ def code_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 at = np.array([find(w, -1) for w in tokens], np.int64)
                 known = at[at >= 0]
                 rare = [tokens[i] for i in np.flatnonzero(at < 0).tolist()]
-                classes = np.zeros(len(at), "u1")
+                classes, vectors = np.zeros(len(at), "u1"), np.zeros(len(at), "u4")
+                vectors[at >= 0] = vocabulary.vector_of[known]
                 classes[at >= 0] = vocabulary.class_of[known]
                 own = np.array([shared(w) for w in rare], np.int64)
                 classes[at < 0] = own
                 rows.append((len(at), len(known), vocabulary.base[known].sum() - len(rare) * vocabulary.base_size,
-                             vocabulary.within[known].sum() - vocabulary.shared_size[own - OWN_CLASSES].sum(),
-                             classes.tobytes(), rare))
-            coded = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "within", "classes", "rare"])
+                             vocabulary.within[known].sum(), classes.tobytes(), vectors.tobytes(), rare))
+            coded = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "within", "classes", "vectors", "rare"])
             yield pd.concat([batch[["doc_id", "fold"]].reset_index(drop=True), coded], axis=1)
 
     return docs.mapInPandas(code, "doc_id string, fold long, n_tokens long, n_known long, base double, within double, "
-                                  "classes binary, rare array<binary>")
+                                  "classes binary, vectors binary, rare array<binary>")
 
 
 def contexts(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -247,6 +253,93 @@ def train_classes(coded: DataFrame, rounds: int = 1, width: int = 24, batch_size
     return model
 
 
+def count_after(coded: DataFrame) -> DataFrame:
+    """(vector, before, n): how often each word with a vector, and each shared class (as -1, -2, ...), follows each class."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in range(0, len(batch), 500):
+                some = batch.iloc[part:part + 500]
+                _, before, own = contexts(some["classes"])
+                vectors = np.concatenate([np.frombuffer(v, "u4") for v in some["vectors"]]).astype(np.int64)
+                for what in (vectors, np.minimum(OWN_CLASSES - 1 - own, 0)):
+                    found, n = np.unique(what[what != 0] * CLASSES + before[what != 0], return_counts=True)
+                    yield pd.DataFrame({"vector": found // CLASSES, "before": found % CLASSES, "n": n})
+
+    counts = coded.select("classes", "vectors").mapInPandas(count, "vector long, before int, n long")
+    return counts.groupBy("vector", "before").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class WordModel:
+    """score(w | c, b) = context[b] . target[w] + log(count of w + 1), among the words w of a shared class c"""
+
+    context: np.ndarray
+    target: np.ndarray
+    total: np.ndarray  # log of what the words of a class (column) sum to after each class (row); 0 for classes of one word
+
+    def score(self, before: np.ndarray, own: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """What is added to log10(count + 1) of each token."""
+        out = -self.total[before, own]
+        at = np.flatnonzero(vectors)
+        for lot in np.array_split(at, len(at) // 100_000 + 1):
+            out[lot] += np.einsum("ij,ij->i", self.context[before[lot]], self.target[vectors[lot]])
+        return out / np.log(10)
+
+
+def train_words(coded: DataFrame, vocabulary: Vocabulary, near: np.ndarray, ratio: int = 16, steps: int = 12) -> WordModel:
+    """Tell each word from noise words of its class, given the class before it.
+
+    With the contexts fixed, each word is a regression of its own, over as many
+    rows as there are classes.  Noise is not drawn but counts as often as it is
+    expected, `ratio` times for each token.
+    """
+    context = np.column_stack([near / np.sqrt((near ** 2).mean() + 1e-12), np.ones(CLASSES)])
+    width = context.shape[1]
+    learned = np.flatnonzero(vocabulary.vector_of)
+    weight = vocabulary.words["n"].to_numpy(float)[learned] + 1
+    group = vocabulary.class_of[learned].astype(int) - OWN_CLASSES
+    share = weight / 10 ** vocabulary.shared_size[group]
+    counts = settle(count_after(coded))
+    shared = counts.where("vector < 0").toPandas()
+    after = np.zeros((SHARED_CLASSES, CLASSES))
+    after[-1 - shared["vector"].to_numpy(int), shared["before"].to_numpy(int)] = shared["n"]
+    squares = (context[:, :, None] * context[:, None, :]).reshape(CLASSES, -1)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in range(0, len(batch), 2000):
+                some = batch.iloc[part:part + 2000]
+                word = some["vector"].to_numpy(int) - 1
+                real = np.zeros((len(some), CLASSES))
+                real[np.repeat(np.arange(len(some)), some["before"].map(len)), np.concatenate(some["before"].tolist())] = (
+                    np.concatenate(some["n"].tolist()))
+                noise = ratio * share[word][:, None] * after[group[word]]
+                target = np.zeros((len(some), width))
+                for _ in range(steps):
+                    true = 1 / (1 + ratio * np.exp(-np.clip(target @ context.T, -30, 30)))
+                    slope = (real * (1 - true) - noise * true) @ context - target
+                    bend = (((real + noise) * true * (1 - true)) @ squares).reshape(-1, width, width) + np.eye(width)
+                    step = np.linalg.solve(bend, slope[:, :, None])[:, :, 0]
+                    target += step / np.maximum(np.abs(step @ context.T).max(axis=1, keepdims=True) / 2, 1)
+                yield pd.DataFrame({"vector": some["vector"], "target": list(target.astype("f4"))})
+
+    of_word = (counts.where("vector > 0").groupBy("vector").agg(F.collect_list(F.struct("before", "n")).alias("seen"))
+               .select("vector", "seen.before", "seen.n"))
+    fitted = of_word.mapInPandas(fit, "vector long, target array<float>").toPandas()
+    target = np.zeros((len(learned) + 1, width), "f4")
+    if len(fitted):
+        target[fitted["vector"].to_numpy(int)] = np.stack(fitted["target"].tolist())
+    total = np.zeros((CLASSES, CLASSES))
+    for c in range(SHARED_CLASSES):
+        summed = np.full(CLASSES, 10 ** vocabulary.shared_size[c])
+        members = np.flatnonzero(group == c)
+        for lot in np.array_split(members, len(members) // 10_000 + 1):
+            summed += np.expm1(context @ target[lot + 1].T) @ weight[lot]
+        total[:, OWN_CLASSES + c] = np.log(summed)
+    return WordModel(context.astype("f4"), target, total)
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """One row a document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -261,21 +354,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
     vocabulary = Vocabulary.of(counts)
     coded = settle(code_texts(rows, vocabulary)).withColumn("row", F.monotonically_increasing_id())
     model = train_classes(coded.where("fold <> 2"))
+    words = train_words(coded.where("fold <> 2"), vocabulary, model.near)
 
     @F.pandas_udf("double")
-    def class_score(texts: pd.Series) -> pd.Series:
+    def model_score(texts: pd.Series, vectors: pd.Series) -> pd.Series:
         sums = []
         for part in range(0, len(texts), 500):
             some = texts.iloc[part:part + 500]
             starts = np.cumsum([0, *map(len, some)])[:-1]
-            sums.append(np.add.reduceat(model.table[contexts(some)], starts, dtype=float))
+            first, second, own = contexts(some)
+            of_words = words.score(second, own, np.concatenate([np.frombuffer(v, "u4") for v in vectors.iloc[part:part + 500]]))
+            sums.append(np.add.reduceat(model.table[first, second, own] + of_words, starts, dtype=float))
         return pd.Series(np.concatenate(sums) if sums else [], dtype=float)
 
     rare = (coded.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
     id_type = docs.schema["doc_id"].dataType
     logs = F.coalesce("rare_logs", F.lit(0.0))
-    return (coded.drop("rare").withColumn("classes", class_score("classes")).join(rare, "row", "left")
+    return (coded.drop("rare").withColumn("classes", model_score("classes", "vectors")).join(rare, "row", "left")
             .select(F.col("doc_id").cast(id_type).alias("doc_id"), (F.col("fold") == 2).alias("held_out"), "n_tokens",
                     (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(vocabulary.total).cast("long").alias("train_tokens"), (F.col("base") + logs).alias("base_score"),
