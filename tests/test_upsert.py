@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from leadlens.operators.upsert import upsert_leads
+from leadlens.operators.upsert import ARRIVAL, LEAD_EXPORT_COLUMNS, LEAD_FIELDS, LEAD_KEY_PREFIXES, typed_rows, upsert_leads
 from leadlens.plans import ingest
 from leadlens.plans.sql_base import BOOKINGS_SQL, LEADS_SQL
+from leadlens.sources.tables import load
 
 
 def test_leads_match_expected_sql(spark, sf001):
@@ -68,3 +70,10 @@ def test_field_by_field_merge_and_keys(spark):
     assert out["BK-00042"]["number_of_guests"] is None
     gen = [k for k in out if k.startswith("GEN-")]
     assert len(gen) == 1
+
+
+def test_typing_is_short_enough_to_be_compiled(spark, sf0001, capsys):
+    """The JVM compiles no method of over 8000 bytes."""
+    typed_rows(load(spark, sf0001, "lead_rows"), LEAD_FIELDS, LEAD_KEY_PREFIXES, LEAD_EXPORT_COLUMNS, extra=ARRIVAL).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
